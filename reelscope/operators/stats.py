@@ -167,20 +167,23 @@ def partial_correlations(df: DataFrame, triples: Sequence[tuple[str, str, str]],
     uses ``n - dof_offset`` degrees of freedom (``n - 2`` by default, as a
     Pearson test on the residuals; pass 3 for the textbook partial test).
     """
-    aggs: list[Column] = []
-    for i, (x, y, z) in enumerate(triples):
-        cx, cy, cz = (F.when(as_double(x).isNotNull() & as_double(y).isNotNull()
-                             & as_double(z).isNotNull(), as_double(c)) for c in (x, y, z))
-        aggs += [F.count(cx).alias(f"q{i}_n")]
-        for name, (a, b) in {"xy": (cx, cy), "xz": (cx, cz), "yz": (cy, cz)}.items():
-            aggs += [F.regr_sxx(b, a).alias(f"q{i}_{name}_sxx"), F.regr_syy(b, a).alias(f"q{i}_{name}_syy"),
-                     F.regr_sxy(b, a).alias(f"q{i}_{name}_sxy")]
-    row = df.agg(*aggs).first()
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("q"), as_double(x).alias("x"), as_double(y).alias("y"), as_double(z).alias("z"))
+        for i, (x, y, z) in enumerate(triples)])).alias("t")).select("t.*").dropna()
+    moments = long.groupBy("q").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxx(F.col("y"), F.col("x")).alias("sxx"), F.regr_syy(F.col("y"), F.col("x")).alias("syy"),
+        F.regr_syy(F.col("z"), F.col("x")).alias("szz"), F.regr_sxy(F.col("y"), F.col("x")).alias("sxy"),
+        F.regr_sxy(F.col("z"), F.col("x")).alias("sxz"), F.regr_sxy(F.col("z"), F.col("y")).alias("syz"))
+    found = {r["q"]: r for r in moments.collect()}
     out = []
     for i in range(len(triples)):
-        n = int(row[f"q{i}_n"] or 0)
-        sxx, syy, szz = row[f"q{i}_xy_sxx"], row[f"q{i}_xy_syy"], row[f"q{i}_xz_syy"]
-        sxy, sxz, syz = row[f"q{i}_xy_sxy"], row[f"q{i}_xz_sxy"], row[f"q{i}_yz_sxy"]
+        row = found.get(i)
+        if row is None:
+            out.append(PartialCorrelation(0, None, None))
+            continue
+        n = int(row["n"])
+        sxx, syy, szz, sxy, sxz, syz = (row[c] for c in ("sxx", "syy", "szz", "sxy", "sxz", "syz"))
         r = None
         if n >= 3 and sxx and syy and szz and sxx > 0 and syy > 0 and szz > 0:
             # residual sums of squares and products after regressing on z

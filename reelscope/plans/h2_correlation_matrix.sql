@@ -1,0 +1,22 @@
+-- Pearson matrix of critic score and the three logs over the hypothesis-2 dataset, pairwise deletion.
+WITH vals AS (
+    UNPIVOT (SELECT movie_id, criticscore_mean, log_theatre_count, log_opening_weekend_revenue, log_production_budget FROM h2_dataset)
+    ON criticscore_mean, log_theatre_count, log_opening_weekend_revenue, log_production_budget
+    INTO NAME name VALUE val
+),
+pairs AS (
+    SELECT a.name AS col_x, b.name AS col_y, a.val AS x, b.val AS y
+    FROM vals a JOIN vals b ON a.movie_id = b.movie_id
+),
+cells AS (
+    SELECT col_x, col_y, regr_count(y, x) AS n, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy
+    FROM pairs GROUP BY col_x, col_y
+),
+names AS (
+    SELECT * FROM (VALUES ('criticscore_mean'), ('log_theatre_count'), ('log_opening_weekend_revenue'), ('log_production_budget')) t(name)
+)
+SELECT a.name AS col_x, b.name AS col_y, CAST(coalesce(c.n, 0) AS BIGINT) AS n,
+    CASE WHEN c.n >= 2 AND c.sxx > 0 AND c.syy > 0
+         THEN greatest(-1.0, least(1.0, c.sxy / sqrt(c.sxx * c.syy))) END AS r
+FROM names a CROSS JOIN names b
+LEFT JOIN cells c ON c.col_x = a.name AND c.col_y = b.name

@@ -1,0 +1,18 @@
+-- Residuals of critic score and of each log outcome after a least-squares fit on log budget.
+WITH fits AS (
+    SELECT regr_intercept(criticscore_mean, log_production_budget) AS ax, regr_slope(criticscore_mean, log_production_budget) AS bx,
+        regr_intercept(log_theatre_count, log_production_budget) AS at, regr_slope(log_theatre_count, log_production_budget) AS bt,
+        regr_intercept(log_opening_weekend_revenue, log_production_budget) AS ao,
+        regr_slope(log_opening_weekend_revenue, log_production_budget) AS bo,
+        count(*) AS n
+    FROM h2_dataset
+)
+SELECT d.url, 'log_theatre_count' AS outcome,
+    d.criticscore_mean - (f.ax + f.bx * d.log_production_budget) AS resid_x,
+    d.log_theatre_count - (f.at + f.bt * d.log_production_budget) AS resid_y
+FROM h2_dataset d CROSS JOIN fits f WHERE f.n >= 3
+UNION ALL
+SELECT d.url, 'log_opening_weekend_revenue',
+    d.criticscore_mean - (f.ax + f.bx * d.log_production_budget),
+    d.log_opening_weekend_revenue - (f.ao + f.bo * d.log_production_budget)
+FROM h2_dataset d CROSS JOIN fits f WHERE f.n >= 3

@@ -1,0 +1,22 @@
+-- Least-squares line of each log outcome on critic score, evaluated at 100 even steps from min to max.
+WITH lines AS (
+    SELECT 'log_theatre_count' AS outcome, regr_count(log_theatre_count, criticscore_mean) AS n,
+        regr_slope(log_theatre_count, criticscore_mean) AS slope,
+        regr_intercept(log_theatre_count, criticscore_mean) AS intercept,
+        regr_sxx(log_theatre_count, criticscore_mean) AS sxx,
+        min(CASE WHEN log_theatre_count IS NOT NULL THEN criticscore_mean END) AS lo,
+        max(CASE WHEN log_theatre_count IS NOT NULL THEN criticscore_mean END) AS hi
+    FROM h2_dataset
+    UNION ALL
+    SELECT 'log_opening_weekend_revenue', regr_count(log_opening_weekend_revenue, criticscore_mean),
+        regr_slope(log_opening_weekend_revenue, criticscore_mean),
+        regr_intercept(log_opening_weekend_revenue, criticscore_mean),
+        regr_sxx(log_opening_weekend_revenue, criticscore_mean),
+        min(CASE WHEN log_opening_weekend_revenue IS NOT NULL THEN criticscore_mean END),
+        max(CASE WHEN log_opening_weekend_revenue IS NOT NULL THEN criticscore_mean END)
+    FROM h2_dataset
+),
+steps AS (SELECT CAST(i AS INTEGER) AS i FROM range(0, 100) t(i))
+SELECT outcome, i, lo + i * (hi - lo) / 99.0 AS x, slope * (lo + i * (hi - lo) / 99.0) + intercept AS y, slope, intercept
+FROM lines CROSS JOIN steps
+WHERE n >= 2 AND sxx > 0

@@ -22,19 +22,35 @@ def _read(name: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def _uses_model(body: str) -> bool:
-    return any(re.search(rf"\b(FROM|JOIN)\s+{t}\b", body, re.IGNORECASE) for t in _MODEL_TABLES)
+def _reads(body: str, table: str) -> bool:
+    return re.search(rf"\b(FROM|JOIN)\s+{table}\b", body, re.IGNORECASE) is not None
+
+
+def _dependencies(name: str, seen: list[str]) -> list[str]:
+    """Other reference queries that ``name`` reads, innermost first."""
+    for other in available():
+        if other != name and other not in seen and _reads(_read(name), other):
+            _dependencies(other, seen)
+            seen.append(other)
+    return seen
 
 
 def reference_sql(name: str) -> str:
-    """The complete reference query of job ``name``."""
+    """The complete reference query of job ``name``.
+
+    Other reference queries it reads from (such as a dataset) and the film
+    model tables are prefixed as common table expressions.
+    """
     body = _read(name)
-    if not _uses_model(body):
+    ctes = [f"{dep} AS (\n{_read(dep)}\n)" for dep in _dependencies(name, [])]
+    if any(_reads(b, t) for b in [body, *ctes] for t in _MODEL_TABLES):
+        ctes.insert(0, _read("film_model"))
+    if not ctes:
         return body
-    model = _read("film_model")
+    prefix = ",\n".join(ctes)
     if body[:4].upper() == "WITH":
-        return f"WITH {model},\n{body[4:].lstrip()}"
-    return f"WITH {model}\n{body}"
+        return f"WITH {prefix},\n{body[4:].lstrip()}"
+    return f"WITH {prefix}\n{body}"
 
 
 def available() -> list[str]:
