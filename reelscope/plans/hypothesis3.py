@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelscope.operators.profile import describe, preview
 from reelscope.operators.stats import correlation_matrix, partial_correlations
 from reelscope.plans.hypothesis2 import (
     ols_coefficient_frame, ols_diagnostic_frame, ols_fit_frame, partial_rows,
@@ -181,3 +182,18 @@ def window_sweep(tables: dict[str, DataFrame]) -> DataFrame:
 def window_sensitivity_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hypothesis-3 partial correlations for each critic and user window of a grid."""
     return window_sweep(film_tables(spark, source_dir))
+
+
+NUMERIC_PROFILE = DATASET_COLUMNS[4:]
+TEXT_PROFILE = ("url", "title", "reldate")
+
+
+def describe_h3_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column-by-column profile of the hypothesis-3 dataset (all columns but the id)."""
+    return describe(h3_dataset(spark, source_dir), [c for c in NUMERIC_PROFILE if c not in TEXT_PROFILE],
+                    TEXT_PROFILE)
+
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten rows of the hypothesis-3 dataset, the first by url."""
+    return preview(h3_dataset(spark, source_dir), ["url"], 10)
