@@ -13,7 +13,9 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_MODEL_TABLES = ("movie", "performance", "distribution", "user_reviews", "expert_reviews")
+_MODEL_TABLES = ("movie", "performance", "distribution", "user_reviews", "expert_reviews",
+                 "movie_candidates", "performance_rows", "distribution_rows", "user_review_rows",
+                 "expert_review_rows")
 
 
 def _read(name: str) -> str:
