@@ -59,22 +59,22 @@ def partial_rows(dataset: DataFrame, pairs, control: str) -> DataFrame:
     return dataset.sparkSession.createDataFrame(rows, PARTIAL_SCHEMA)
 
 
-def ols_coefficient_frame(dataset: DataFrame, models) -> DataFrame:
+def ols_coefficient_frame(dataset: DataFrame, models, fits=None) -> DataFrame:
     """Coefficients, standard errors, t tests and 95% intervals of several models."""
-    fits = fit_ols(dataset, models)
+    fits = fit_ols(dataset, models) if fits is None else fits
     return dataset.sparkSession.createDataFrame(
         [r for f in fits for r in f.coefficient_rows()], OLS_COEFFICIENT_SCHEMA)
 
 
-def ols_fit_frame(dataset: DataFrame, models) -> DataFrame:
+def ols_fit_frame(dataset: DataFrame, models, fits=None) -> DataFrame:
     """Fit statistics of several models."""
-    fits = fit_ols(dataset, models)
+    fits = fit_ols(dataset, models) if fits is None else fits
     return dataset.sparkSession.createDataFrame([f.fit_row() for f in fits], OLS_FIT_SCHEMA)
 
 
-def ols_diagnostic_frame(dataset: DataFrame, models, order_by: str = "url") -> DataFrame:
+def ols_diagnostic_frame(dataset: DataFrame, models, order_by: str = "url", fits=None) -> DataFrame:
     """Residual diagnostics of several models; Durbin-Watson follows ``order_by``."""
-    fits = fit_ols(dataset, models)
+    fits = fit_ols(dataset, models) if fits is None else fits
     return dataset.sparkSession.createDataFrame(ols_diagnostics(dataset, fits, order_by), OLS_DIAGNOSTIC_SCHEMA)
 
 
@@ -93,12 +93,15 @@ def h2_trend_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return trend_lines(h2_dataset(spark, source_dir), SCORE, OUTCOMES)
 
 
-def h2_partial_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per film and outcome: residuals of critic score and of the outcome after log budget."""
-    dataset = h2_dataset(spark, source_dir)
+def partial_residuals(dataset: DataFrame) -> DataFrame:
+    """Per film and outcome: residuals of critic score and of the outcome after log budget.
+
+    The fits are one aggregation; their coefficients are applied to every row.
+    """
     n = dataset.count()
     if n < 3:
-        return spark.createDataFrame([], "url string, outcome string, resid_x double, resid_y double")
+        return dataset.sparkSession.createDataFrame(
+            [], "url string, outcome string, resid_x double, resid_y double")
     fits = simple_fits(dataset, [SCORE, *OUTCOMES], CONTROL)
     parts = [dataset.select("url", F.lit(o).alias("outcome"),
                             residual(SCORE, CONTROL, fits[SCORE]).alias("resid_x"),
@@ -106,6 +109,11 @@ def h2_partial_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def h2_partial_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per film and outcome: residuals of critic score and of the outcome after log budget."""
+    return partial_residuals(h2_dataset(spark, source_dir))
+
+
 def h2_partial_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Critic score with each log outcome, controlling for log budget; p with n - 2 degrees."""
     return partial_rows(h2_dataset(spark, source_dir), [(SCORE, o) for o in OUTCOMES], CONTROL)

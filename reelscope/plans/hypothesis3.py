@@ -93,15 +93,24 @@ def h3_correlation_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
     return block_matrices(h3_dataset(spark, source_dir))
 
 
-def h3_rank_correlates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Opening-block variables ranked by absolute correlation with critic score."""
-    matrix = correlation_matrix(h3_dataset(spark, source_dir), OPENING_BLOCK, listwise=True)
+def rank_correlates(dataset: DataFrame) -> DataFrame:
+    """Opening-block variables ranked by absolute correlation with critic score.
+
+    Ties go to the variable name; a null correlation ranks last.  The window
+    runs over the three matrix cells only.
+    """
+    matrix = correlation_matrix(dataset, OPENING_BLOCK, listwise=True)
     others = matrix.where((F.col("col_x") == "criticscore_mean") & (F.col("col_y") != "criticscore_mean"))
     ranked = others.select(F.col("col_y").alias("variable"), F.abs("r").alias("abs_r")).coalesce(1)
     order = Window.orderBy(F.col("abs_r").desc_nulls_last(), F.col("variable").asc())
     return ranked.select(F.row_number().over(order).cast("int").alias("rank"), "variable", "abs_r")
 
 
+def h3_rank_correlates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening-block variables ranked by absolute correlation with critic score."""
+    return rank_correlates(h3_dataset(spark, source_dir))
+
+
 def h3_partial_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Budget-adjusted partial correlations of the two scores with their outcomes."""
     return partial_rows(h3_dataset(spark, source_dir), PAIRS, CONTROL)
@@ -122,14 +131,18 @@ def h3_ols_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     return ols_diagnostic_frame(h3_dataset(spark, source_dir), MODELS)
 
 
-def h3_sample_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def sample_counts(d: DataFrame) -> DataFrame:
     """Dataset rows and how many have a critic window mean, a user window mean, or both."""
-    d = h3_dataset(spark, source_dir)
     critic, user = F.col("criticscore_mean").isNotNull(), F.col("userscore_mean").isNotNull()
     return d.agg(F.count(F.lit(1)).alias("rows"), F.count_if(critic).alias("with_critic_mean"),
                  F.count_if(user).alias("with_user_mean"), F.count_if(critic & user).alias("with_both"))
 
 
+def h3_sample_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dataset rows and how many have a critic window mean, a user window mean, or both."""
+    return sample_counts(h3_dataset(spark, source_dir))
+
+
 SWEEP_SCHEMA = T.StructType([
     T.StructField("side", T.StringType()), T.StructField("lo", T.IntegerType()),
     T.StructField("hi", T.IntegerType()), T.StructField("y", T.StringType()),

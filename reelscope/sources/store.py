@@ -90,6 +90,12 @@ class SnapshotStore:
         self._append("_commits", [(run_key, run_id, name, path, rows, now)
                                   for name, (path, rows) in tables.items()])
 
+    def publish_many(self, versions: dict[str, dict[str, tuple[str, int]]], run_id: str) -> None:
+        """Publish several run keys' tables together, in one append."""
+        now = int(time.time() * 1000)
+        self._append("_commits", [(key, run_id, name, path, rows, now)
+                                  for key, tables in versions.items() for name, (path, rows) in tables.items()])
+
     def published(self, run_key: str) -> dict[str, tuple[str, int]] | None:
         """Tables of the newest published version for ``run_key``, if any."""
         log = self._log("_commits")
