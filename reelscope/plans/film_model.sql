@@ -1,5 +1,7 @@
 -- The five film tables as common table expressions over the four staging
 -- exports.  Query files that read the loaded model are appended after these.
+-- Repeated review keys keep their first row in file order (row_number() OVER ()
+-- over a plain scan numbers the rows in file order).
 movie_candidates AS (
     SELECT DISTINCT url, title,
         CASE
@@ -85,18 +87,20 @@ user_review_rows AS (
                 THEN CAST(try_strptime(replace(trim(dateP, ' '), ',', ''), '%b %d %Y') AS DATE)
         END AS datep,
         CASE WHEN regexp_matches(trim(idvscore, ' '), '^[+-]?[0-9]+$')
-             THEN try_cast(trim(idvscore, ' ') AS INTEGER) END AS idvscore
-    FROM userreviews_raw
+             THEN try_cast(trim(idvscore, ' ') AS INTEGER) END AS idvscore,
+        arrival
+    FROM (SELECT *, row_number() OVER () AS arrival FROM userreviews_raw) ordered
     WHERE url IS NOT NULL AND reviewer IS NOT NULL AND dateP IS NOT NULL
 ),
 user_reviews AS (
     SELECT CAST(row_number() OVER (ORDER BY d.url, d.reviewer, d.datep) AS BIGINT) AS review_id,
         m.movie_id, d.url, d.reviewer, d.datep, d.idvscore
     FROM (
-        SELECT url, reviewer, datep, min(idvscore) AS idvscore
+        SELECT url, reviewer, datep, idvscore,
+            row_number() OVER (PARTITION BY url, reviewer, datep ORDER BY arrival) AS pick
         FROM user_review_rows WHERE datep IS NOT NULL
-        GROUP BY url, reviewer, datep
     ) d JOIN movie m ON m.url = d.url
+    WHERE d.pick = 1
 ),
 expert_review_rows AS (
     SELECT url, reviewer, reviewer_normalized,
@@ -111,8 +115,9 @@ expert_review_rows AS (
                 THEN CAST(try_strptime(replace(trim(date_normalized, ' '), ',', ''), '%b %d %Y') AS DATE)
         END AS date,
         CASE WHEN regexp_matches(trim(idvscore, ' '), '^[+-]?[0-9]+$')
-             THEN try_cast(trim(idvscore, ' ') AS INTEGER) END AS idvscore
-    FROM expertreviews_raw
+             THEN try_cast(trim(idvscore, ' ') AS INTEGER) END AS idvscore,
+        arrival
+    FROM (SELECT *, row_number() OVER () AS arrival FROM expertreviews_raw) ordered
     WHERE url IS NOT NULL AND reviewer_normalized IS NOT NULL AND date_normalized IS NOT NULL
 ),
 expert_reviews AS (
@@ -120,8 +125,7 @@ expert_reviews AS (
         m.movie_id, d.url, d.reviewer, d.reviewer_normalized, d.date, d.idvscore
     FROM (
         SELECT url, reviewer, reviewer_normalized, date, idvscore,
-            row_number() OVER (PARTITION BY url, reviewer_normalized, date
-                               ORDER BY reviewer ASC NULLS LAST, idvscore ASC NULLS LAST) AS pick
+            row_number() OVER (PARTITION BY url, reviewer_normalized, date ORDER BY arrival) AS pick
         FROM expert_review_rows WHERE date IS NOT NULL
     ) d JOIN movie m ON m.url = d.url
     WHERE d.pick = 1

@@ -18,6 +18,7 @@ from reelscope.functions.parsing import (
 from reelscope.functions.text import null_tokens
 from reelscope.operators.ordering import assign_ids, first_per_key
 from reelscope.operators.quality import ConstraintViolation
+from reelscope.sources.staging import ARRIVAL
 
 MOVIE_COLUMNS = ("movie_id", "url", "title", "reldate")
 PERFORMANCE_COLUMNS = ("movie_id", "url", "production_budget", "worldwide_box_office",
@@ -156,12 +157,20 @@ def load_distribution(sales: DataFrame, movie: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- reviews
 
+def _arrival(df: DataFrame) -> list[Column]:
+    """The rows' arrival order: file path and row number when read from files,
+    otherwise the frame's own row order."""
+    if ARRIVAL[0] in df.columns:
+        return [F.col(ARRIVAL[0]), F.col(ARRIVAL[1])]
+    return [F.lit("").alias(ARRIVAL[0]), F.monotonically_increasing_id().alias(ARRIVAL[1])]
+
+
 def user_review_candidates(reviews: DataFrame) -> DataFrame:
-    """Qualifying user review rows, typed, before linking and de-duplication."""
+    """Qualifying user review rows, typed, with their arrival order."""
     return (reviews.where(F.col("url").isNotNull() & F.col("reviewer").isNotNull()
                           & F.col("dateP").isNotNull())
             .select("url", "reviewer", parse_date(F.col("dateP")).alias("datep"),
-                    parse_score(F.col("idvscore")).alias("idvscore"))
+                    parse_score(F.col("idvscore")).alias("idvscore"), *_arrival(reviews))
             .where(F.col("datep").isNotNull()))
 
 
@@ -175,12 +184,14 @@ def load_user_reviews(reviews: DataFrame, movie: DataFrame,
                       existing: DataFrame | None = None) -> DataFrame:
     """User reviews, one per (film, reviewer, day), linked to films by url.
 
-    Duplicate keys are combined before the join (map-side), keeping the
-    smallest non-null score.  Keys already in ``existing`` keep their stored
-    row; new rows get ids after the current largest, in key order.
+    Of rows sharing a key the first to arrive is kept, as an insert that
+    skips existing keys would keep it; the choice is an aggregation that
+    combines map-side before the join.  Keys already in ``existing`` keep
+    their stored row; new rows get ids after the current largest, in key
+    order.
     """
-    deduped = (user_review_candidates(reviews)
-               .groupBy("url", "reviewer", "datep").agg(F.min("idvscore").alias("idvscore")))
+    deduped = first_per_key(user_review_candidates(reviews), ["url", "reviewer", "datep"],
+                            list(ARRIVAL)).drop(*ARRIVAL)
     linked = deduped.join(movie.select("movie_id", "url"), on="url", how="inner")
     if existing is not None:
         linked = linked.join(existing.select("url", "reviewer", "datep"),
@@ -191,12 +202,12 @@ def load_user_reviews(reviews: DataFrame, movie: DataFrame,
 
 
 def expert_review_candidates(reviews: DataFrame) -> DataFrame:
-    """Qualifying critic review rows, typed, before linking and de-duplication."""
+    """Qualifying critic review rows, typed, with their arrival order."""
     return (reviews.where(F.col("url").isNotNull() & F.col("reviewer_normalized").isNotNull()
                           & F.col("date_normalized").isNotNull())
             .select("url", "reviewer", "reviewer_normalized",
                     parse_date(F.col("date_normalized")).alias("date"),
-                    parse_score(F.col("idvscore")).alias("idvscore"))
+                    parse_score(F.col("idvscore")).alias("idvscore"), *_arrival(reviews))
             .where(F.col("date").isNotNull()))
 
 
@@ -204,11 +215,11 @@ def load_expert_reviews(reviews: DataFrame, movie: DataFrame,
                         existing: DataFrame | None = None) -> DataFrame:
     """Critic reviews, one whole row per (film, normalised reviewer, date).
 
-    Among rows sharing a key the first by reviewer then score, nulls last,
-    is kept.  Keys already in ``existing`` keep their stored row.
+    Among rows sharing a key the first to arrive is kept whole.  Keys
+    already in ``existing`` keep their stored row.
     """
     deduped = first_per_key(expert_review_candidates(reviews),
-                            ["url", "reviewer_normalized", "date"], ["reviewer", "idvscore"])
+                            ["url", "reviewer_normalized", "date"], list(ARRIVAL)).drop(*ARRIVAL)
     linked = deduped.join(movie.select("movie_id", "url"), on="url", how="inner")
     if existing is not None:
         linked = linked.join(existing.select("url", "reviewer_normalized", "date"),

@@ -195,12 +195,12 @@ def natural_key_model(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     dist = (loading.distribution_candidates(raw[staging.SALES]).drop("avg_run_per_theatre")
             .join(film_keys, on=["title", "reldate"], how="left_semi"))
     urls = films.select("url").distinct()
-    users = (loading.user_review_candidates(raw[staging.USER_REVIEWS])
-             .groupBy("url", "reviewer", "datep").agg(F.min("idvscore").alias("idvscore"))
+    users = (first_per_key(loading.user_review_candidates(raw[staging.USER_REVIEWS]),
+                           ["url", "reviewer", "datep"], list(staging.ARRIVAL)).drop(*staging.ARRIVAL)
              .join(urls, on="url", how="left_semi"))
-    critics = first_per_key(loading.expert_review_candidates(raw[staging.EXPERT_REVIEWS]),
-                            ["url", "reviewer_normalized", "date"], ["reviewer", "idvscore"]
-                            ).join(urls, on="url", how="left_semi")
+    critics = (first_per_key(loading.expert_review_candidates(raw[staging.EXPERT_REVIEWS]),
+                             ["url", "reviewer_normalized", "date"], list(staging.ARRIVAL)).drop(*staging.ARRIVAL)
+               .join(urls, on="url", how="left_semi"))
     return {
         "metaclean": films,
         "movies": first_per_key(perf, ["title", "reldate"]),

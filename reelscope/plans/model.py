@@ -14,7 +14,6 @@ published version changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.operators.quality import (
@@ -27,7 +26,7 @@ from reelscope.sources.store import SnapshotStore, input_fingerprint
 
 MODEL_TABLES = ("movie", "performance", "distribution", "user_reviews", "expert_reviews")
 # Bump when the load rules change, so earlier versions are not reused.
-LOGIC_VERSION = "film-model-1"
+LOGIC_VERSION = "film-model-2"
 
 
 def model_root(spark: SparkSession) -> str:
@@ -144,11 +143,6 @@ def reload_model_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     return _row_counts(spark, written)
 
 
-def load_movie_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The published ``movie`` table for a source folder."""
-    return film_tables(spark, source_dir)["movie"]
-
-
 def _table(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return film_tables(spark, source_dir)[name]
@@ -162,8 +156,3 @@ performance_table = _table("performance")
 distribution_table = _table("distribution")
 user_reviews_table = _table("user_reviews")
 expert_reviews_table = _table("expert_reviews")
-
-
-def count_rows(df: DataFrame) -> int:
-    """Row count of a frame (an action)."""
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Column names of the four staging exports, in file order.
@@ -48,8 +49,23 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+# Columns giving each row's place in its export: file path and row number.
+ARRIVAL = ("_arrival_file", "_arrival_row")
+
+
+def with_arrival(df: DataFrame) -> DataFrame:
+    """Add the file path and row number of each row read from Parquet files."""
+    return df.select("*", F.col("_metadata.file_path").alias(ARRIVAL[0]),
+                     F.col("_metadata.row_index").alias(ARRIVAL[1]))
+
+
+def read_in_order(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read an export with its rows' arrival order (file path, row number)."""
+    return with_arrival(read_table(spark, source_dir, name))
+
+
 def read_sources(spark: SparkSession, source_dir: str,
                  names: tuple[str, ...] = (METADATA, SALES, USER_REVIEWS, EXPERT_REVIEWS),
                  ) -> dict[str, DataFrame]:
-    """Read several exports of a source folder by name."""
-    return {name: read_table(spark, source_dir, name) for name in names}
+    """Read several exports of a source folder by name, with their arrival order."""
+    return {name: read_in_order(spark, source_dir, name) for name in names}

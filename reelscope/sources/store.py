@@ -107,6 +107,17 @@ class SnapshotStore:
         newest = max(rows, key=lambda r: (r["written_at"], r["run_id"]))["run_id"]
         return {r["table_name"]: (r["path"], r["rows"]) for r in rows if r["run_id"] == newest}
 
+    def published_before(self, run_key: str, run_id: str) -> dict[str, tuple[str, int]] | None:
+        """The newest version for ``run_key`` whose run id sorts before ``run_id``."""
+        log = self._log("_commits")
+        if log is None:
+            return None
+        rows = log.where((log.run_key == run_key) & (log.run_id < run_id)).collect()
+        if not rows:
+            return None
+        newest = max(r["run_id"] for r in rows)
+        return {r["table_name"]: (r["path"], r["rows"]) for r in rows if r["run_id"] == newest}
+
     def write_table(self, name: str, df: DataFrame) -> str:
         """Write a standalone table snapshot to a fresh folder and return it."""
         path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"

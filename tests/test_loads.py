@@ -136,9 +136,9 @@ def test_review_loads_skip_existing_keys(spark, movie):
         {"url": "m/a", "reviewer": "u1", "dateP": "11/01/2020", "idvscore": "2"},
         {"url": "m/a", "reviewer": "u1 ", "dateP": "11/01/2020", "idvscore": "7.0"},
     ])
-    first = loading.load_user_reviews(users, movie)
+    first = loading.load_user_reviews(users.coalesce(1), movie)
     rows = {r["reviewer"]: r for r in first.collect()}
-    assert rows["u1"]["idvscore"] == 2 and rows["u1 "]["idvscore"] is None
+    assert rows["u1"]["idvscore"] == 5 and rows["u1 "]["idvscore"] is None
     more = _raw(spark, staging.USER_REVIEW_COLUMNS, [
         {"url": "m/a", "reviewer": "u1", "dateP": "2020-01-11", "idvscore": "9"},
         {"url": "m/b", "reviewer": "u2", "dateP": "2020-02-06", "idvscore": "4"},
@@ -146,7 +146,7 @@ def test_review_loads_skip_existing_keys(spark, movie):
     second = loading.load_user_reviews(more, movie, existing=first).collect()
     by_key = {(r["url"], r["reviewer"]): r for r in second}
     assert len(second) == 3
-    assert by_key[("m/a", "u1")]["idvscore"] == 2
+    assert by_key[("m/a", "u1")]["idvscore"] == 5
     assert len({r["review_id"] for r in second}) == 3
     assert by_key[("m/b", "u2")]["review_id"] > max(r["review_id"] for r in first.collect())
 
