@@ -12,6 +12,10 @@ from pyspark.sql import types as T
 
 from reelscope.sources.staging import text_schema
 
+# A null marker that never occurs as a whole field, so that only an empty
+# unquoted field reads as null and an empty quoted field stays the empty string.
+NULL_SENTINEL = "\u0001"
+
 
 def write_clean_csv(df: DataFrame, path: str) -> None:
     """Comma-separated UTF-8 with a header row; nulls written as ``NULL``.
@@ -34,7 +38,7 @@ def write_staging_csv(df: DataFrame, path: str, *, escape: str = "'") -> None:
     (df.write.mode("errorifexists")
      .option("header", False).option("sep", ",").option("encoding", "UTF-8")
      .option("quote", '"').option("escape", escape).option("quoteAll", False)
-     .option("nullValue", None).option("emptyValue", '""')
+     .option("charToEscapeQuoteEscaping", "\u0000").option("emptyValue", '""').option("lineSep", "\n")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
@@ -44,16 +48,20 @@ def read_raw_csv(spark: SparkSession, path: str, columns: tuple[str, ...], *,
     """Read staging CSV files by position into all-text columns.
 
     An empty unquoted field reads as null and an empty quoted field as the
-    empty string.  Rows with the wrong number of fields fail the read.
+    empty string.  Rows end at a line feed; carriage returns and line feeds
+    inside quoted values are kept.  Rows with the wrong number of fields
+    fail the read.
     ``multiline`` keeps line breaks inside quoted values, at the cost of
     reading each file in one task; parallelism then comes from the number
-    of files.
+    of files.  With ``'`` as the escape character a value whose last
+    character is ``'`` cannot be told apart from an escaped quote; such
+    files are ambiguous in this format and fail the field-count check.
     """
     schema = T.StructType(text_schema(columns).fields + [T.StructField("_corrupt", T.StringType(), True)])
     frame = (spark.read.schema(schema)
-             .option("header", header).option("sep", ",").option("encoding", "UTF-8")
+             .option("header", header).option("sep", ",")
              .option("quote", '"').option("escape", escape)
-             .option("nullValue", None).option("emptyValue", "")
+             .option("nullValue", NULL_SENTINEL).option("lineSep", "\n")
              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
              .option("multiLine", multiline).option("mode", "PERMISSIVE")
              .option("columnNameOfCorruptRecord", "_corrupt")
