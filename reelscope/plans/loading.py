@@ -58,10 +58,16 @@ def movie_conflicts(candidates: DataFrame) -> dict[str, DataFrame]:
 
 
 def _fail_on_conflicts(checks: dict[str, DataFrame]) -> None:
-    for name, df in checks.items():
-        sample = df.limit(3).collect()
-        if sample:
-            raise ConstraintViolation(f"film key conflict, {name}: {[tuple(r) for r in sample]}")
+    """Raise on any conflict; all checks run as one job."""
+    frames = [df.select(F.lit(name).alias("check"), F.to_json(F.struct(*df.columns)).alias("example"))
+              for name, df in checks.items()]
+    union = frames[0]
+    for frame in frames[1:]:
+        union = union.unionByName(frame)
+    found = union.limit(5).collect()
+    if found:
+        raise ConstraintViolation(
+            "film key conflict: " + "; ".join(f"{r['check']}: {r['example']}" for r in found))
 
 
 def load_movie(metadata: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def load_movie(metadata: DataFrame) -> DataFrame:
     still has two (title, reldate) after de-duplication, or two urls share
     one.  Ids follow url order, so a rerun on the same input keeps them.
     """
-    candidates = movie_candidates(metadata)
+    candidates = movie_candidates(metadata).checkpoint(eager=True)
     _fail_on_conflicts(movie_conflicts(candidates))
     return assign_ids(candidates, ["url"], "movie_id").select(*MOVIE_COLUMNS)
 
@@ -85,7 +91,7 @@ def upsert_movies(movie: DataFrame, batch_metadata: DataFrame) -> DataFrame:
     (title, reldate) or the result would give one (title, reldate) two urls.
     Applying the same batch twice changes nothing.
     """
-    batch = movie_candidates(batch_metadata)
+    batch = movie_candidates(batch_metadata).checkpoint(eager=True)
     _fail_on_conflicts({"url has two (title, reldate)": movie_conflicts(batch)["url has two (title, reldate)"]})
     incoming = batch.select("url", F.col("title").alias("_title"), F.col("reldate").alias("_reldate"))
     merged = movie.join(incoming, on="url", how="full")

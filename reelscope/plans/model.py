@@ -13,6 +13,8 @@ published version changes nothing.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,11 +24,21 @@ from reelscope.operators.quality import (
 from reelscope.plans import loading
 from reelscope.session import shared_folder
 from reelscope.sources import staging
-from reelscope.sources.store import SnapshotStore, input_fingerprint
+from reelscope.sources.store import SnapshotStore, fingerprint
 
 MODEL_TABLES = ("movie", "performance", "distribution", "user_reviews", "expert_reviews")
-# Bump when the load rules change, so earlier versions are not reused.
-LOGIC_VERSION = "film-model-2"
+
+
+def _logic_version() -> str:
+    """Digest of the code that decides the loaded rows, so a published model
+    is reused only by the code that built it."""
+    from reelscope.functions import parsing, text
+    from reelscope.operators import ordering
+    modules = (loading, parsing, text, ordering, staging)
+    return fingerprint(*[Path(m.__file__).read_text(encoding="utf-8") for m in modules])
+
+
+LOGIC_VERSION = _logic_version()
 
 
 def model_root(spark: SparkSession) -> str:
@@ -80,14 +92,13 @@ def build_model(spark: SparkSession, source_dir: str, root: str | None = None,
     """
     root = root or model_root(spark)
     store = SnapshotStore(spark, root)
-    paths = [staging.table_path(source_dir, n) for n in
-             (staging.METADATA, staging.SALES, staging.USER_REVIEWS, staging.EXPERT_REVIEWS)]
-    run_key = input_fingerprint(spark, paths, LOGIC_VERSION)
+    raw = staging.read_sources(spark, source_dir)
+    files = [f for name in sorted(raw) for f in sorted(raw[name].inputFiles())]
+    run_key = fingerprint(LOGIC_VERSION, *files)
     published = store.published(run_key)
     if published is not None:
         return published
     finished = store.finished_steps(run_key)
-    raw = staging.read_sources(spark, source_dir)
     run_id = store.new_run()
     written: dict[str, tuple[str, int]] = {}
     tables: dict[str, DataFrame] = {}
@@ -104,9 +115,19 @@ def build_model(spark: SparkSession, source_dir: str, root: str | None = None,
     return written
 
 
+_PUBLISHED: dict[tuple[str, str, str], dict[str, tuple[str, int]]] = {}
+
+
 def film_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The published film tables for a source folder, loading them if needed."""
-    return {name: spark.read.parquet(path) for name, (path, _) in build_model(spark, source_dir).items()}
+    """The published film tables for a source folder, loading them if needed.
+
+    Within one Spark application the published version found for a source
+    folder is remembered, so later jobs skip listing the input files again.
+    """
+    key = (spark.sparkContext.applicationId, model_root(spark), source_dir)
+    if key not in _PUBLISHED:
+        _PUBLISHED[key] = build_model(spark, source_dir)
+    return {name: spark.read.parquet(path) for name, (path, _) in _PUBLISHED[key].items()}
 
 
 _COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),

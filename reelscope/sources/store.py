@@ -38,14 +38,6 @@ def fingerprint(*parts: str) -> str:
     return digest.hexdigest()[:16]
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str], version: str) -> str:
-    """Digest of the files behind the given inputs and a logic version."""
-    files: list[str] = []
-    for path in paths:
-        files += sorted(spark.read.parquet(path).inputFiles())
-    return fingerprint(version, *files)
-
-
 class SnapshotStore:
     """Write-once table folders under ``root`` plus step and commit logs."""
 
