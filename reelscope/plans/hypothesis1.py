@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from reelscope.operators.stats import (
     correlation_matrix, correlation_tests, spearman_matrix, with_rounded_r,
 )
+from reelscope.plans.measures import run_per_theatre
 from reelscope.plans.model import film_tables
 
 VARIABLES = ("production_budget", "theatre_count", "opening_weekend_revenue", "avg_run_per_theatre")
@@ -28,16 +29,17 @@ def budget_frame(performance: DataFrame, distribution: DataFrame) -> DataFrame:
     """Films in both sales tables with the four variables.
 
     Opening revenue is the distribution value, else the performance value;
-    run per theatre is the stored distribution value.
+    run per theatre is the stored distribution value, or, for a distribution
+    table without it, opening revenue per theatre.
     """
     perf = performance.select("movie_id", "production_budget",
                               F.col("opening_weekend_revenue").alias("_perf_opening"))
-    dist = distribution.select("movie_id", "theatre_count", "avg_run_per_theatre",
-                               F.col("opening_weekend_revenue").alias("_dist_opening"))
+    dist = distribution.withColumnRenamed("opening_weekend_revenue", "_dist_opening").drop("url")
     both = perf.join(dist, on="movie_id", how="inner")
+    run, _ = run_per_theatre(both)
     return both.select("movie_id", "production_budget", "theatre_count",
                        F.coalesce("_dist_opening", "_perf_opening").alias("opening_weekend_revenue"),
-                       "avg_run_per_theatre")
+                       run.alias("avg_run_per_theatre"))
 
 
 def matrix_rows(frame: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from reelscope.functions.parsing import parse_date, parse_date_month_name, round
 from reelscope.operators.ordering import assign_ids, first_per_key
 from reelscope.operators.quality import check_not_null, duplicate_keys, require_no_violations
 from reelscope.plans import loading
+from reelscope.plans.measures import RUN_MODES, run_per_theatre
 from reelscope.plans.model import film_tables, model_root
 from reelscope.sources import staging
 from reelscope.sources.store import SnapshotStore
@@ -162,18 +163,15 @@ def run_per_theatre_modes(spark: SparkSession, source_dir: str) -> DataFrame:
                                         "worldwide_box_office")
     dist = tables["distribution"].select("movie_id", "url", F.col("opening_weekend_revenue").alias("_dist_open"),
                                          "theatre_count", "avg_run_per_theatre")
-    both = dist.join(perf, on="movie_id", how="inner")
-    theatres = F.col("theatre_count").cast("double")
-
-    def per_theatre(col):
-        return F.when(theatres != 0, col.cast("double") / theatres)
-
+    both = (dist.join(perf, on="movie_id", how="inner")
+            .withColumnsRenamed({"_dist_open": "_dist_opening", "_perf_open": "_perf_opening"}))
+    modes = {mode: run_per_theatre(both, mode)[0] for mode in RUN_MODES}
     return both.select(
-        "url", F.col("avg_run_per_theatre").cast("double").alias("stored"),
-        per_theatre(F.coalesce("_dist_open", "_perf_open")).alias("coalesced_per_theatre"),
-        per_theatre(F.col("_perf_open")).alias("performance_per_theatre"),
-        per_theatre(F.col("_dist_open")).alias("distribution_per_theatre"),
-        per_theatre(F.col("worldwide_box_office")).alias("worldwide_per_theatre"))
+        "url", modes["stored"].cast("double").alias("stored"),
+        modes["coalesced"].alias("coalesced_per_theatre"),
+        modes["performance"].alias("performance_per_theatre"),
+        modes["distribution"].alias("distribution_per_theatre"),
+        modes["worldwide"].alias("worldwide_per_theatre"))
 
 
 # --------------------------------------------------------------------------- natural-key model
