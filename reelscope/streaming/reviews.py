@@ -1,92 +1,117 @@
 """Continuous loads of review exports and of their release-window scores.
 
 Arriving rows follow the batch load rules: qualification and typing, a
-stream-static join to the film table, and de-duplication on the natural
-key.  De-duplication keeps a "seen" flag per key in Structured Streaming's
-state store (``applyInPandasWithState``), checkpointed with the query: the
-first arrival of a key wins however late a repeat comes, rows of one
-micro-batch are ordered by file and row number, and a restart resumes with
-the keys already seen.
+stream-static join to the film table, and one row per natural key, the
+first to arrive.  Arrival order is the file's modification time, its path
+and the row number, the order in which the file source delivers files.
+
+De-duplication is a streaming aggregation in Spark's state store: per key
+it keeps the earliest arrival (with that row's values) and the latest
+arrival.  Each micro-batch emits the keys it touched; a key is new when its
+earliest arrival lies after the high-water mark of everything delivered
+before this batch.  The mark is saved per epoch, so a batch that runs again
+after a failure sees the same mark and picks the same rows.
 
 Each micro-batch is written to its own epoch folder with overwrite, so a
-batch that runs again after a failure replaces its own output instead of
-adding rows twice.  Ids are the epoch number in the high bits and the
-row's position in key order within the epoch in the low bits: distinct,
-and the same when a batch is replayed.
+replayed batch replaces its own output instead of adding rows twice.  Ids
+are the epoch number in the high bits and the row's position in key order
+within the epoch in the low bits: distinct, and the same on replay.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.operators.ordering import assign_ids
 from reelscope.plans import loading
-from reelscope.sources.staging import ARRIVAL, with_arrival
+from reelscope.sources.staging import ARRIVAL
 from reelscope.sources.store import SnapshotStore
 
 EPOCH_SHIFT = 32
+_ORDER = F.struct(F.col(ARRIVAL[0]).alias("f"), F.col(ARRIVAL[1]).alias("r"))
 
 
-def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key's first row ever seen on the stream, emitted once.
+def arrival_extremes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Streaming aggregation: per key, the first row's values and the last arrival."""
+    values = [c for c in rows.columns if c not in keys and c not in ARRIVAL]
+    first = F.min(F.struct(F.col(ARRIVAL[0]).alias("f"), F.col(ARRIVAL[1]).alias("r"),
+                           *[F.col(v) for v in values])).alias("_first")
+    return rows.groupBy(*keys).agg(first, F.max(_ORDER).alias("_last"))
 
-    Rows need the arrival columns (file path, row number); the state per key
-    is one boolean, so it stays small however many repeats arrive.
-    """
-    order = list(ARRIVAL)
 
-    def pick(key, batches, state):
-        if state.exists:
-            return
-        frame = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        yield frame.sort_values(order, kind="stable").head(1)
+class _Marks:
+    """Per-epoch high-water marks of the arrival order, in a snapshot store."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.store = SnapshotStore(spark, root)
+
+    def before(self, label: str):
+        found = self.store.published_before("arrival_mark", label)
+        if found is None:
+            return None
+        row = self.spark.read.parquet(found["arrival_mark"][0]).first()
+        return None if row is None or row["f"] is None else (row["f"], row["r"])
+
+    def save(self, label: str, batch: DataFrame, previous) -> None:
+        mark = batch.agg(F.max("_last").alias("m")).select("m.f", "m.r")
+        if previous is not None:
+            mark = mark.unionByName(self.spark.createDataFrame([previous], "f string, r long"))
+            mark = mark.agg(F.max(F.struct("f", "r")).alias("m")).select("m.f", "m.r")
+        path = f"{self.root}/tables/arrival_mark/epoch={label}"
+        mark.coalesce(1).write.mode("overwrite").parquet(path)
+        self.store.publish("arrival_mark", label, {"arrival_mark": (path, 1)})
+
 
-    return rows.groupBy(*keys).applyInPandasWithState(
-        pick, outputStructType=rows.schema, stateStructType="seen boolean",
-        outputMode="append", timeoutConf="NoTimeout")
+def new_rows(batch: DataFrame, keys: list[str], mark) -> DataFrame:
+    """Rows of keys whose first arrival lies after ``mark``, with the first row's values."""
+    firsts = batch.select(*keys, "_first.*")
+    if mark is None:
+        return firsts.drop("f", "r")
+    after = F.struct("f", "r") > F.struct(F.lit(mark[0]).alias("f"), F.lit(mark[1]).alias("r"))
+    return firsts.where(after).drop("f", "r")
 
 
-def _epoch_writer(target: str, id_col: str, key: list[str], columns: tuple[str, ...]):
+def _start(stream: DataFrame, movie: DataFrame, kind: str, root: str, checkpoint: str, handle) -> StreamingQuery:
+    films = movie.select("movie_id", "url")
+    if kind == "user":
+        keys = ["url", "reviewer", "datep"]
+        rows = loading.user_review_candidates(stream).join(films, on="url", how="inner")
+    else:
+        keys = ["url", "reviewer_normalized", "date"]
+        rows = loading.expert_review_candidates(stream).join(films, on="url", how="inner")
+    marks = _Marks(stream.sparkSession, f"{root}/_marks")
+
     def write(batch: DataFrame, epoch_id: int) -> None:
+        label = f"{epoch_id:012d}"
+        mark = marks.before(label)
+        handle(new_rows(batch, keys, mark), epoch_id, keys)
+        marks.save(label, batch, mark)
+
+    return (arrival_extremes(rows, keys).writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint).foreachBatch(write).start())
+
+
+def _epoch_writer(target: str, id_col: str, columns: tuple[str, ...]):
+    def write(rows: DataFrame, epoch_id: int, keys: list[str]) -> None:
         start = (epoch_id + 1) << EPOCH_SHIFT
-        numbered = assign_ids(batch, key, id_col, start=start).select(*columns)
+        numbered = assign_ids(rows, keys, id_col, start=start).select(*columns)
         numbered.write.mode("overwrite").parquet(f"{target}/epoch={epoch_id}")
     return write
 
 
 def start_user_review_load(stream: DataFrame, movie: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Append newly seen user review keys from ``stream`` to the table at ``target``."""
-    films = movie.select("movie_id", "url")
-    rows = first_arrivals(loading.user_review_candidates(stream).join(films, on="url", how="inner"),
-                          ["url", "reviewer", "datep"])
-    return (rows.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(_epoch_writer(target, "review_id", ["url", "reviewer", "datep"],
-                                        loading.USER_REVIEW_COLUMNS))
-            .start())
+    return _start(stream, movie, "user", f"{target}_progress", checkpoint,
+                  _epoch_writer(target, "review_id", loading.USER_REVIEW_COLUMNS))
 
 
 def start_expert_review_load(stream: DataFrame, movie: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Append newly seen critic review keys from ``stream`` to the table at ``target``."""
-    films = movie.select("movie_id", "url")
-    rows = first_arrivals(loading.expert_review_candidates(stream).join(films, on="url", how="inner"),
-                          ["url", "reviewer_normalized", "date"])
-    return (rows.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(_epoch_writer(target, "expert_review_id", ["url", "reviewer_normalized", "date"],
-                                        loading.EXPERT_REVIEW_COLUMNS))
-            .start())
-
-
-def _window_rows(stream: DataFrame, movie: DataFrame, kind: str) -> DataFrame:
-    films = movie.select("movie_id", "url")
-    if kind == "user":
-        return first_arrivals(loading.user_review_candidates(stream).join(films, on="url", how="inner"),
-                              ["url", "reviewer", "datep"])
-    return first_arrivals(loading.expert_review_candidates(stream).join(films, on="url", how="inner"),
-                          ["url", "reviewer_normalized", "date"])
+    return _start(stream, movie, "critic", f"{target}_progress", checkpoint,
+                  _epoch_writer(target, "expert_review_id", loading.EXPERT_REVIEW_COLUMNS))
 
 
 def _window_increment(batch: DataFrame, movie: DataFrame, kind: str) -> DataFrame:
@@ -117,9 +142,9 @@ def start_window_scores(stream: DataFrame, movie: DataFrame, kind: str, root: st
     store = SnapshotStore(spark, root)
     name = f"{kind}_window_scores"
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
+    def write(rows: DataFrame, epoch_id: int, keys: list[str]) -> None:
         label = f"{epoch_id:012d}"
-        increment = _window_increment(batch, movie, kind)
+        increment = _window_increment(rows, movie, kind)
         base = store.published_before(name, label)
         if base is not None:
             previous = spark.read.parquet(base[name][0])
@@ -129,8 +154,7 @@ def start_window_scores(stream: DataFrame, movie: DataFrame, kind: str, root: st
         increment.write.mode("overwrite").parquet(path)
         store.publish(name, label, {name: (path, spark.read.parquet(path).count())})
 
-    rows = _window_rows(stream, movie, kind)
-    return rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).start()
+    return _start(stream, movie, kind, root, checkpoint, write)
 
 
 def window_result(snapshot: DataFrame, kind: str) -> DataFrame:
@@ -162,12 +186,12 @@ def loaded_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_reader(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over Parquet files arriving in ``folder``, oldest first,
-    with each row's file path and row number as its arrival order."""
-    return with_arrival(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                        .parquet(folder))
+    """A file stream over Parquet files arriving in ``folder``, oldest first.
 
-
-def key_columns(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Only the key columns, for comparing loaded keys."""
-    return df.select(*[F.col(k) for k in keys])
+    Each row carries its arrival order: the file's modification time and
+    path (as one sortable text) and its row number in the file.
+    """
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    arrived = F.format_string("%020d|%s", F.unix_micros(F.col("_metadata.file_modification_time")),
+                              F.col("_metadata.file_path"))
+    return stream.select("*", arrived.alias(ARRIVAL[0]), F.col("_metadata.row_index").alias(ARRIVAL[1]))
