@@ -30,7 +30,10 @@ from reelscope.sources.staging import ARRIVAL
 from reelscope.sources.store import SnapshotStore
 
 EPOCH_SHIFT = 32
-_ORDER = F.struct(F.col(ARRIVAL[0]).alias("f"), F.col(ARRIVAL[1]).alias("r"))
+
+
+def _order():
+    return F.struct(F.col(ARRIVAL[0]).alias("f"), F.col(ARRIVAL[1]).alias("r"))
 
 
 def arrival_extremes(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -38,7 +41,7 @@ def arrival_extremes(rows: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in rows.columns if c not in keys and c not in ARRIVAL]
     first = F.min(F.struct(F.col(ARRIVAL[0]).alias("f"), F.col(ARRIVAL[1]).alias("r"),
                            *[F.col(v) for v in values])).alias("_first")
-    return rows.groupBy(*keys).agg(first, F.max(_ORDER).alias("_last"))
+    return rows.groupBy(*keys).agg(first, F.max(_order()).alias("_last"))
 
 
 class _Marks:
