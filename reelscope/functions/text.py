@@ -12,23 +12,24 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters Python's str.strip() treats as whitespace, written as a
-# regular-expression class that both Java and RE2 understand: tab, line feed,
+# The characters Python's str.strip() treats as whitespace: tab, line feed,
 # vertical tab, form feed, carriage return, the four information separators
-# 0x1C-0x1F, space, next line, no-break space, Ogham space mark, the
+# U+001C-U+001F, space, next line, no-break space, Ogham space mark, the
 # typographic spaces U+2000-U+200A, line and paragraph separators, narrow
 # no-break space, medium mathematical space and ideographic space.
-WHITESPACE_CLASS = (
-    r"[\x{9}\x{a}\x{b}\x{c}\x{d}\x{1c}-\x{1f}\x{20}\x{85}\x{a0}\x{1680}"
-    r"\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
-
 
 def strip_whitespace(col: Column) -> Column:
-    """Remove Unicode whitespace from both ends, as Python's str.strip does."""
-    return F.regexp_replace(col, _EDGE_WHITESPACE, "")
+    """Remove Unicode whitespace from both ends, as Python's str.strip does.
+
+    ``btrim`` with an explicit character set, so no regular expression runs.
+    """
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def empty_to_null(col: Column) -> Column:
@@ -47,7 +48,7 @@ def scrub_text(col: Column) -> Column:
     out = F.translate(col, "\r\n", "  ")
     out = strip_whitespace(out)
     out = F.regexp_replace(out, '"', "")
-    out = F.regexp_replace(out, r"^\|+", "")
+    out = F.ltrim(out, F.lit("|"))
     out = strip_whitespace(out)
     return empty_to_null(out)
 
