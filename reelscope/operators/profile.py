@@ -1,9 +1,11 @@
 """Column profiles: counts, moments, exact quartiles, most frequent values.
 
 Exact quartiles need order statistics.  Rather than an aggregate that keeps
-every value of a column in one buffer, values get their global positions
-from :func:`reelscope.operators.ordering.prefix_sums` and only the few
-positions that a quartile needs are joined back.
+every value of a column in one buffer, distinct values get the runs of
+positions they cover from :func:`reelscope.operators.ordering.prefix_sums`,
+and only the few positions a quartile needs are looked up.  The lookup
+table has at most two rows per quantile and group; Spark broadcasts it when
+its measured size allows, which it does for a profile's columns.
 """
 
 from __future__ import annotations
@@ -22,21 +24,28 @@ def exact_quantiles(long: DataFrame, group: str, value: str, qs: Sequence[float]
     """Quantiles per group by linear interpolation between order statistics.
 
     The quantile q sits at position (n - 1) q of the sorted non-null values,
-    as in pandas and ``quantile_cont``.  Returns ``(group, q, quantile)``.
+    as in pandas and ``quantile_cont``.  Values are first counted per distinct
+    value (combined map-side, so a value repeated by a third of the rows is
+    one row per task); each distinct value then covers a run of positions,
+    and the few positions a quantile needs are looked up in those runs.
+    Returns ``(group, q, quantile)``.
     """
-    present = long.select(group, value).where(F.col(value).isNotNull())
-    positioned = prefix_sums(present, [value], group_by=[group], out="_pos")
-    sizes = present.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (long.select(group, value).where(F.col(value).isNotNull())
+              .groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")))
+    runs = prefix_sums(counts, [value], group_by=[group], weight="_n", out="_first")
+    sizes = counts.groupBy(group).agg(F.sum("_n").alias("_total"))
     targets = sizes.select(group, F.explode(F.array(*[
-        F.struct(F.lit(q).alias("q"), ((F.col("_n") - 1) * q).alias("_h")) for q in qs])).alias("_t")
+        F.struct(F.lit(q).alias("q"), ((F.col("_total") - 1) * q).alias("_h")) for q in qs])).alias("_t")
     ).select(group, "_t.q", "_t._h")
     bounds = targets.select(group, "q", "_h", F.floor("_h").cast("long").alias("_lo"),
                             F.ceil("_h").cast("long").alias("_hi"))
-    needed = (bounds.select(group, F.col("_lo").alias("_pos")).unionByName(bounds.select(group, F.col("_hi").alias("_pos")))
-              .distinct())
-    picked = positioned.join(needed, on=[group, "_pos"], how="left_semi").select(group, "_pos", F.col(value).alias("_v"))
-    lo = picked.select(group, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(group, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
+    wanted = (bounds.select(group, F.col("_lo").alias("_pos"))
+              .unionByName(bounds.select(group, F.col("_hi").alias("_pos"))).distinct())
+    covering = (F.col("_pos") >= F.col("_first")) & (F.col("_pos") < F.col("_first") + F.col("_n"))
+    at = (runs.join(wanted, on=group, how="inner").where(covering)
+          .select(group, "_pos", F.col(value).alias("_v")))
+    lo = at.select(group, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = at.select(group, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
     joined = bounds.join(lo, on=[group, "_lo"]).join(hi, on=[group, "_hi"])
     frac = F.col("_h") - F.col("_lo")
     return joined.select(group, "q", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("quantile"))

@@ -1,0 +1,34 @@
+-- Row counts of every published hypothesis result.  The regression results
+-- have rows when their models can be fitted, which holds whenever a dataset
+-- has three or more rows with independent predictors.
+WITH h2_models AS (
+    SELECT count(*) AS n FROM h2_dataset
+),
+h3_models AS (
+    SELECT count(*) FILTER (WHERE criticscore_mean IS NOT NULL) AS critic_rows,
+        count(*) FILTER (WHERE userscore_mean IS NOT NULL) AS user_rows
+    FROM h3_dataset
+),
+h3_fitted AS (
+    SELECT (CASE WHEN critic_rows >= 3 THEN 2 ELSE 0 END) + (CASE WHEN user_rows >= 3 THEN 2 ELSE 0 END) AS models
+    FROM h3_models
+)
+SELECT 'h1_tests' AS result, CAST(3 AS BIGINT) AS rows
+UNION ALL SELECT 'h1_pearson_matrix', 16
+UNION ALL SELECT 'h1_spearman_matrix', 16
+UNION ALL SELECT 'h2_dataset', (SELECT n FROM h2_models)
+UNION ALL SELECT 'h2_correlation_matrix', 16
+UNION ALL SELECT 'h2_trend_lines', CASE WHEN (SELECT n FROM h2_models) >= 2 THEN 200 ELSE 0 END
+UNION ALL SELECT 'h2_partial_residuals', CASE WHEN (SELECT n FROM h2_models) >= 3 THEN 2 * (SELECT n FROM h2_models) ELSE 0 END
+UNION ALL SELECT 'h2_partial_correlations', 2
+UNION ALL SELECT 'h2_ols_coefficients', CASE WHEN (SELECT n FROM h2_models) >= 3 THEN 6 ELSE 0 END
+UNION ALL SELECT 'h2_ols_fit_stats', CASE WHEN (SELECT n FROM h2_models) >= 3 THEN 2 ELSE 0 END
+UNION ALL SELECT 'h2_ols_diagnostics', CASE WHEN (SELECT n FROM h2_models) >= 3 THEN 2 ELSE 0 END
+UNION ALL SELECT 'h3_dataset', (SELECT count(*) FROM h3_dataset)
+UNION ALL SELECT 'h3_correlation_matrices', 32
+UNION ALL SELECT 'h3_rank_correlates', 3
+UNION ALL SELECT 'h3_partial_correlations', 4
+UNION ALL SELECT 'h3_ols_coefficients', 3 * (SELECT models FROM h3_fitted)
+UNION ALL SELECT 'h3_ols_fit_stats', (SELECT models FROM h3_fitted)
+UNION ALL SELECT 'h3_ols_diagnostics', (SELECT models FROM h3_fitted)
+UNION ALL SELECT 'h3_sample_counts', 1
