@@ -111,9 +111,10 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], row_key: str) -> DataFra
         F.max(F.when(F.col("side") == "x", F.col("rank"))).alias("rx"),
         F.max(F.when(F.col("side") == "y", F.col("rank"))).alias("ry"))
     per_pair = wide.groupBy("pair").agg(*pair_moments("rx", "ry", "s"))
-    off = per_pair.select(F.split("pair", "\t").getItem(0).alias("col_x"),
-                          F.split("pair", "\t").getItem(1).alias("col_y"),
-                          F.col("s_n").alias("n"), pair_r("s").alias("r"))
+    all_pairs = df.sparkSession.createDataFrame([(f"{a}\t{b}", a, b) for a, b in pairs],
+                                                "pair string, col_x string, col_y string")
+    off = all_pairs.join(per_pair, on="pair", how="left").select(
+        "col_x", "col_y", F.coalesce(F.col("s_n"), F.lit(0)).alias("n"), pair_r("s").alias("r"))
     mirrored = off.select(F.col("col_y").alias("col_x"), F.col("col_x").alias("col_y"), "n", "r")
     diag_moments = data.agg(*[m for i, c in enumerate(cols) for m in pair_moments(c, c, f"d{i}")])
     diagonal = diag_moments.select(F.explode(F.array(*[
