@@ -1,6 +1,6 @@
 """Whole-table clean-up of spreadsheet and CSV exports.
 
-The steps follow the project's cleaner: normalised headers, rows and then
+The cleaner's steps: normalised headers, rows and then
 columns that are entirely empty removed (both judged before any scrubbing),
 every text cell scrubbed, and runs of dots removed from titles.  Rows are
 never shuffled: the only extra pass is one aggregation that finds the empty

@@ -1,4 +1,4 @@
-"""Clean the raw exports into CSV files, as the project's cleaner does.
+"""Clean the raw exports into CSV files with the export cleaner.
 
 Each job reads one export, applies :func:`reelscope.operators.cleaning.clean_table`
 and writes comma-separated UTF-8 with a header and ``NULL`` for nulls to a new

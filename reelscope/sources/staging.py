@@ -1,4 +1,4 @@
-"""The staging exports of the film project and their all-text schemas."""
+"""The staging exports of film data and their all-text schemas."""
 
 from __future__ import annotations
 

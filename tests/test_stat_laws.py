@@ -25,7 +25,7 @@ def _close(a, b):
     return (a is None and b is None) or (a is not None and b is not None and abs(a - b) < 1e-9)
 
 
-def _pandas_reference(rows, method):
+def _pandas_answer(rows, method):
     frame = pd.DataFrame(rows, columns=COLS, dtype=float)
     out = {}
     for x in COLS:
@@ -52,7 +52,7 @@ def test_matrices_match_pandas_and_are_symmetric(spark, rows):
     for method, matrix in (("pearson", correlation_matrix(df, COLS)),
                            ("spearman", spearman_matrix(df, COLS, row_key="key"))):
         got = _cells(matrix)
-        want = _pandas_reference(rows, method)
+        want = _pandas_answer(rows, method)
         assert len(got) == 9
         for (x, y), (n, r) in want.items():
             assert got[(x, y)][0] == n, (method, x, y)
