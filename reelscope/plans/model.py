@@ -35,7 +35,8 @@ def _logic_version() -> str:
     from reelscope.functions import parsing, text
     from reelscope.operators import ordering
     modules = (loading, parsing, text, ordering, staging)
-    return fingerprint(*[Path(m.__file__).read_text(encoding="utf-8") for m in modules])
+    sources = [Path(m.__file__).read_text(encoding="utf-8") for m in modules]
+    return fingerprint(*sources, Path(__file__).read_text(encoding="utf-8"))
 
 
 LOGIC_VERSION = _logic_version()

@@ -47,13 +47,19 @@ class SnapshotStore:
 
     def _log(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{name}")
+            log = self.spark.read.parquet(f"{self.root}/{name}")
         except AnalysisException:
             return None
+        return log.select(*_LOG_SCHEMA.names)
 
     def _append(self, name: str, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/{name}")
+        """Add log rows as a new entry folder of their own.
+
+        Every append writes a fresh folder, so concurrent writers never share
+        a commit directory, and an entry is visible only once fully written.
+        """
+        entry = f"{self.root}/{name}/entry={uuid.uuid4().hex}"
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(entry)
 
     def new_run(self) -> str:
         return uuid.uuid4().hex
@@ -63,12 +69,12 @@ class SnapshotStore:
         path = f"{self.root}/tables/{table_name}/{run_id}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
-        self._append("_steps", [(run_key, run_id, table_name, path, rows, int(time.time() * 1000))])
+        self._append("_step_log", [(run_key, run_id, table_name, path, rows, int(time.time() * 1000))])
         return path
 
     def finished_steps(self, run_key: str) -> dict[str, tuple[str, int]]:
         """Tables already written for ``run_key`` by earlier runs, newest first."""
-        log = self._log("_steps")
+        log = self._log("_step_log")
         if log is None:
             return {}
         found: dict[str, tuple[str, int]] = {}
@@ -79,18 +85,18 @@ class SnapshotStore:
     def publish(self, run_key: str, run_id: str, tables: dict[str, tuple[str, int]]) -> None:
         """Make a set of written tables the current version, in one append."""
         now = int(time.time() * 1000)
-        self._append("_commits", [(run_key, run_id, name, path, rows, now)
+        self._append("_commit_log", [(run_key, run_id, name, path, rows, now)
                                   for name, (path, rows) in tables.items()])
 
     def publish_many(self, versions: dict[str, dict[str, tuple[str, int]]], run_id: str) -> None:
         """Publish several run keys' tables together, in one append."""
         now = int(time.time() * 1000)
-        self._append("_commits", [(key, run_id, name, path, rows, now)
+        self._append("_commit_log", [(key, run_id, name, path, rows, now)
                                   for key, tables in versions.items() for name, (path, rows) in tables.items()])
 
     def published(self, run_key: str) -> dict[str, tuple[str, int]] | None:
         """Tables of the newest published version for ``run_key``, if any."""
-        log = self._log("_commits")
+        log = self._log("_commit_log")
         if log is None:
             return None
         rows = log.where(log.run_key == run_key).collect()
@@ -101,7 +107,7 @@ class SnapshotStore:
 
     def published_before(self, run_key: str, run_id: str) -> dict[str, tuple[str, int]] | None:
         """The newest version for ``run_key`` whose run id sorts before ``run_id``."""
-        log = self._log("_commits")
+        log = self._log("_commit_log")
         if log is None:
             return None
         rows = log.where((log.run_key == run_key) & (log.run_id < run_id)).collect()
