@@ -77,15 +77,20 @@ def new_rows(batch: DataFrame, keys: list[str], mark) -> DataFrame:
     return firsts.where(after).drop("f", "r")
 
 
-def _start(stream: DataFrame, movie: DataFrame, kind: str, root: str, checkpoint: str, handle) -> StreamingQuery:
+REVIEW_KEYS = {"user": ["url", "reviewer", "datep"], "critic": ["url", "reviewer_normalized", "date"]}
+
+
+def review_rows(stream: DataFrame, movie: DataFrame, kind: str) -> DataFrame:
+    """Qualifying, typed review rows of ``kind`` linked to their films."""
     films = movie.select("movie_id", "url")
-    if kind == "user":
-        keys = ["url", "reviewer", "datep"]
-        rows = loading.user_review_candidates(stream).join(films, on="url", how="inner")
-    else:
-        keys = ["url", "reviewer_normalized", "date"]
-        rows = loading.expert_review_candidates(stream).join(films, on="url", how="inner")
-    marks = _Marks(stream.sparkSession, f"{root}/_marks")
+    candidates = loading.user_review_candidates if kind == "user" else loading.expert_review_candidates
+    return candidates(stream).join(films, on="url", how="inner")
+
+
+def batch_handler(spark: SparkSession, kind: str, root: str, handle):
+    """The ``foreachBatch`` function: pick each epoch's new keys, hand them on, save the mark."""
+    keys = REVIEW_KEYS[kind]
+    marks = _Marks(spark, f"{root}/_marks")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         label = f"{epoch_id:012d}"
@@ -93,10 +98,23 @@ def _start(stream: DataFrame, movie: DataFrame, kind: str, root: str, checkpoint
         handle(new_rows(batch, keys, mark), epoch_id, keys)
         marks.save(label, batch, mark)
 
-    return (arrival_extremes(rows, keys).writeStream.outputMode("update")
+    return write
+
+
+def _start(stream: DataFrame, movie: DataFrame, kind: str, root: str, checkpoint: str, handle) -> StreamingQuery:
+    rows = review_rows(stream, movie, kind)
+    write = batch_handler(stream.sparkSession, kind, root, handle)
+    return (arrival_extremes(rows, REVIEW_KEYS[kind]).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(write).start())
 
 
+def epoch_writer(target: str, kind: str):
+    """Handler writing a review load's new rows of one epoch to ``target``."""
+    if kind == "user":
+        return _epoch_writer(target, "review_id", loading.USER_REVIEW_COLUMNS)
+    return _epoch_writer(target, "expert_review_id", loading.EXPERT_REVIEW_COLUMNS)
+
+
 def _epoch_writer(target: str, id_col: str, columns: tuple[str, ...]):
     def write(rows: DataFrame, epoch_id: int, keys: list[str]) -> None:
         start = (epoch_id + 1) << EPOCH_SHIFT
