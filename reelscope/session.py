@@ -11,7 +11,8 @@ def build_session(master: str = "local[*]", app_name: str = "reelscope",
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
     at run time and splits skewed join partitions, which matters because a
-    few films hold a large share of all reviews.
+    few films hold a large share of all reviews.  Streaming state (one entry
+    per review key) lives in RocksDB, off the JVM heap.
     """
     return (
         SparkSession.builder.master(master)
@@ -20,6 +21,8 @@ def build_session(master: str = "local[*]", app_name: str = "reelscope",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
