@@ -13,6 +13,7 @@ published version changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,9 @@ def build_model(spark: SparkSession, source_dir: str, root: str | None = None,
 
     Reuses a published version for the same inputs, and finished tables of an
     interrupted run.  ``stop_after`` ends the run right after writing the
-    named table, without publishing, as an interrupted run would.
+    named table (and the tables before it), without publishing, as an
+    interrupted run would.  After ``movie`` the four fact tables are built
+    and written as concurrent Spark jobs.
     """
     root = root or model_root(spark)
     store = SnapshotStore(spark, root)
@@ -101,16 +104,28 @@ def build_model(spark: SparkSession, source_dir: str, root: str | None = None,
         return published
     finished = store.finished_steps(run_key)
     run_id = store.new_run()
-    written: dict[str, tuple[str, int]] = {}
+    builders = _builders(raw)
     tables: dict[str, DataFrame] = {}
-    for name, build in _builders(raw).items():
-        if name not in finished:
-            path = store.write_step(run_key, run_id, name, build(tables))
-            finished[name] = (path, spark.read.parquet(path).count())
-        written[name] = finished[name]
+
+    def write(name: str) -> tuple[str, tuple[str, int]]:
+        if name in finished:
+            return name, finished[name]
+        return name, store.write_step(run_key, run_id, name, builders[name](tables))
+
+    written = dict([write("movie")])
+    tables["movie"] = spark.read.parquet(written["movie"][0])
+    if stop_after == "movie":
+        return written
+    facts = [name for name in builders if name != "movie"]
+    if stop_after in facts:
+        facts = facts[:facts.index(stop_after) + 1]
+    # The fact tables depend only on movie, so they are written as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(facts)) as pool:
+        written.update(pool.map(write, facts))
+    if stop_after is not None:
+        return written
+    for name in facts:
         tables[name] = spark.read.parquet(written[name][0])
-        if stop_after == name:
-            return written
     require_no_violations(model_checks(tables))
     store.publish(run_key, run_id, written)
     return written

@@ -64,13 +64,16 @@ class SnapshotStore:
     def new_run(self) -> str:
         return uuid.uuid4().hex
 
-    def write_step(self, run_key: str, run_id: str, table_name: str, df: DataFrame) -> str:
-        """Write one table of a run to a fresh folder and log it as finished."""
+    def write_step(self, run_key: str, run_id: str, table_name: str, df: DataFrame) -> tuple[str, int]:
+        """Write one table of a run to a fresh folder and log it as finished.
+
+        Returns the folder and the number of rows written.
+        """
         path = f"{self.root}/tables/{table_name}/{run_id}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         rows = self.spark.read.parquet(path).count()
         self._append("_step_log", [(run_key, run_id, table_name, path, rows, int(time.time() * 1000))])
-        return path
+        return path, rows
 
     def finished_steps(self, run_key: str) -> dict[str, tuple[str, int]]:
         """Tables already written for ``run_key`` by earlier runs, newest first."""
