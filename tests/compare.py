@@ -40,20 +40,37 @@ def _norm(value, digits: int):
     return value
 
 
+def _sort_key(value):
+    if isinstance(value, float):
+        return (False, f"{value:.8g}")
+    return (value is None, str(value))
+
+
 def rows_of(frame: pd.DataFrame, digits: int) -> list[tuple]:
     out = []
     for rec in frame.astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(None if (not isinstance(v, str) and pd.isna(v)) else v, digits)
                          if not isinstance(v, (list, tuple)) else v for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def _same_value(a, b, digits: int) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=10.0 ** -digits)
+    return a == b
 
 
 def assert_same(result: DataFrame, source_dir: str, sql: str, digits: int = 6) -> None:
-    """Assert equal columns and equal rows as multisets, doubles rounded."""
+    """Assert equal columns and equal rows as multisets.
+
+    Doubles are rounded to ``digits`` places and then compared with a
+    relative tolerance of 1e-12, since two engines may sum in different
+    orders and differ in the last bits of large values.
+    """
     expected = duckdb_result(source_dir, sql)
     actual = result.toPandas()
     assert list(actual.columns) == list(expected.columns)
     got, want = rows_of(actual, digits), rows_of(expected, digits)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(_same_value(x, y, digits) for x, y in zip(g, w)), f"{g} != {w}"
