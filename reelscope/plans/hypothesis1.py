@@ -73,3 +73,27 @@ def h1_spearman_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     t = film_tables(spark, source_dir)
     rows = matrix_rows(budget_frame(t["performance"], t["distribution"]))
     return with_rounded_r(spearman_matrix(rows, VARIABLES, row_key="movie_id"))
+
+
+def release_calendar(movie: DataFrame, performance: DataFrame, distribution: DataFrame) -> DataFrame:
+    """Per release week (Monday), films released and their opening revenue.
+
+    Opening revenue is the distribution value, else the performance value;
+    ``total_opening`` and ``mean_opening`` cover the films that have one.
+    A control for how crowded a film's release week was.
+    """
+    perf = performance.select("movie_id", F.col("opening_weekend_revenue").alias("_perf_opening"))
+    dist = distribution.select("movie_id", F.col("opening_weekend_revenue").alias("_dist_opening"))
+    films = (movie.select("movie_id", "reldate").join(dist, on="movie_id", how="left")
+             .join(perf, on="movie_id", how="left"))
+    opening = F.coalesce("_dist_opening", "_perf_opening")
+    week = F.date_trunc("week", F.col("reldate")).cast("date")
+    return films.groupBy(week.alias("release_week")).agg(
+        F.count(F.lit(1)).alias("films"), F.count(opening).alias("films_with_opening"),
+        F.sum(opening).alias("total_opening"), F.avg(opening.cast("double")).alias("mean_opening"))
+
+
+def release_calendar_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films released per week and their opening revenue."""
+    t = film_tables(spark, source_dir)
+    return release_calendar(t["movie"], t["performance"], t["distribution"])

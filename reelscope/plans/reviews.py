@@ -148,3 +148,32 @@ def approx_user_score_quartiles(spark: SparkSession, source_dir: str) -> DataFra
     return (per_film.join(t["movie"].select("movie_id", "url"), on="movie_id", how="inner")
             .select("url", "n", F.col("_q")[0].cast("int").alias("q25"),
                     F.col("_q")[1].cast("int").alias("q50"), F.col("_q")[2].cast("int").alias("q75")))
+
+
+def reviewer_overlap(user_reviews: DataFrame, movie: DataFrame, release: tuple[int, int] = (7, 3),
+                     sustaining: tuple[int, int] = (3, 28)) -> DataFrame:
+    """Per film, user reviewers active around release, in the sustaining weeks, and in both.
+
+    The release window runs from ``release[0]`` days before to ``release[1]``
+    days after release, both included; the sustaining window from after day
+    ``sustaining[0]`` to day ``sustaining[1]``.  Flags are combined per
+    (film, reviewer) first, so a film's reviews collapse map-side.
+    """
+    films = movie.select("movie_id", "url", "reldate")
+    dated = user_reviews.select("movie_id", "reviewer", "datep").join(films, on="movie_id", how="inner")
+    offset = F.datediff("datep", "reldate")
+    in_release = (offset >= -release[0]) & (offset <= release[1])
+    in_sustaining = (offset > sustaining[0]) & (offset <= sustaining[1])
+    per_reviewer = dated.groupBy("movie_id", "url", "reviewer").agg(
+        F.max(in_release.cast("int")).alias("_r"), F.max(in_sustaining.cast("int")).alias("_s"))
+    per_film = per_reviewer.groupBy("url").agg(
+        F.sum("_r").cast("long").alias("release_reviewers"),
+        F.sum("_s").cast("long").alias("sustaining_reviewers"),
+        F.sum(F.col("_r") * F.col("_s")).cast("long").alias("both_windows"))
+    return per_film.where((F.col("release_reviewers") > 0) | (F.col("sustaining_reviewers") > 0))
+
+
+def reviewer_overlap_by_film(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per film, user reviewers in the release window, in the sustaining window, and in both."""
+    t = film_tables(spark, source_dir)
+    return reviewer_overlap(t["user_reviews"], t["movie"])
