@@ -1,0 +1 @@
+"""Film-export analytics on Spark: load, clean, audit and test hypotheses."""
