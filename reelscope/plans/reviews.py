@@ -177,3 +177,27 @@ def reviewer_overlap_by_film(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per film, user reviewers in the release window, in the sustaining window, and in both."""
     t = film_tables(spark, source_dir)
     return reviewer_overlap(t["user_reviews"], t["movie"])
+
+
+def critic_consensus(expert_reviews: DataFrame, movie: DataFrame, before: int = 7, after: int = 3) -> DataFrame:
+    """Per film, how much critics agree in the release window.
+
+    Over scored critic reviews from ``before`` days before to ``after`` days
+    after release: count, mean, sample standard deviation (null below two
+    scores) and the share of scores of 60 or more.  The moments combine
+    map-side, so a heavily reviewed film needs no extra step.
+    """
+    films = movie.select("movie_id", "url", "reldate")
+    scored = expert_reviews.where(F.col("idvscore").isNotNull()).select("movie_id", "date", "idvscore")
+    dated = scored.join(films, on="movie_id", how="inner")
+    inside = dated.where((F.col("date") >= F.date_sub("reldate", before)) & (F.col("date") <= F.date_add("reldate", after)))
+    return inside.groupBy("url").agg(
+        F.count(F.lit(1)).alias("critics_n"), F.avg("idvscore").alias("mean_score"),
+        F.stddev_samp("idvscore").alias("score_std"),
+        F.avg((F.col("idvscore") >= 60).cast("double")).alias("share_at_least_60"))
+
+
+def critic_consensus_by_film(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per film, count, mean, spread and share of high critic scores in the release window."""
+    t = film_tables(spark, source_dir)
+    return critic_consensus(t["expert_reviews"], t["movie"])
