@@ -8,7 +8,7 @@ the log of the budget.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,14 +96,23 @@ def h3_correlation_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
 def rank_correlates(dataset: DataFrame) -> DataFrame:
     """Opening-block variables ranked by absolute correlation with critic score.
 
-    Ties go to the variable name; a null correlation ranks last.  The window
-    runs over the three matrix cells only.
+    Ties go to the variable name; a null correlation ranks last.  The three
+    cells are gathered into one array, sorted and numbered, all in one row.
     """
     matrix = correlation_matrix(dataset, OPENING_BLOCK, listwise=True)
     others = matrix.where((F.col("col_x") == "criticscore_mean") & (F.col("col_y") != "criticscore_mean"))
-    ranked = others.select(F.col("col_y").alias("variable"), F.abs("r").alias("abs_r")).coalesce(1)
-    order = Window.orderBy(F.col("abs_r").desc_nulls_last(), F.col("variable").asc())
-    return ranked.select(F.row_number().over(order).cast("int").alias("rank"), "variable", "abs_r")
+    cells = others.agg(F.collect_list(F.struct(F.col("col_y").alias("variable"), F.abs("r").alias("abs_r")))
+                       .alias("cells"))
+
+    def order(left, right):
+        by_name = (F.when(left["variable"] < right["variable"], -1)
+                   .when(left["variable"] > right["variable"], 1).otherwise(0))
+        la, ra = left["abs_r"], right["abs_r"]
+        return (F.when(la.isNull() & ra.isNull(), by_name).when(la.isNull(), 1).when(ra.isNull(), -1)
+                .when(la > ra, -1).when(la < ra, 1).otherwise(by_name))
+
+    ranked = cells.select(F.posexplode(F.array_sort("cells", order)).alias("pos", "cell"))
+    return ranked.select((F.col("pos") + 1).cast("int").alias("rank"), "cell.variable", "cell.abs_r")
 
 
 def h3_rank_correlates(spark: SparkSession, source_dir: str) -> DataFrame:
