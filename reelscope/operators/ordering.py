@@ -44,6 +44,7 @@ def prefix_sums(df: DataFrame, order_by: Sequence[str], *, group_by: Sequence[st
         *[F.col(c).asc_nulls_last() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
     totals = ranged.groupBy("_part", *groups).agg(F.sum("_w").alias("_total"))
+    # totals has one row per (partition, group), so this window is small even without groups.
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *groups, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
     joined = local.join(F.broadcast(offsets), on=["_part", *groups], how="inner")
