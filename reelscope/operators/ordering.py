@@ -28,7 +28,8 @@ def prefix_sums(df: DataFrame, order_by: Sequence[str], *, group_by: Sequence[st
     Rows are range-partitioned on the group and order columns and written to
     the shared checkpoint folder, so both passes below see the same
     partitions even if executors are lost.  The offsets table has one row per
-    (partition, group), so it is broadcast with a known bound.  ``order_by``
+    (partition, group), so it is broadcast with a known bound; ``group_by``
+    is meant for a few groups (matrix pairs, profiled columns, models).  ``order_by``
     should order the rows of a group totally; tied rows get the same partial
     sums only when they fall in one partition.
     """
