@@ -18,7 +18,7 @@ from reelscope.plans.hypothesis2 import (
     ols_coefficient_frame, ols_diagnostic_frame, ols_fit_frame, partial_rows,
 )
 from reelscope.plans.model import film_tables
-from reelscope.plans.reviews import daily_scores, critic_window, user_window
+from reelscope.plans.reviews import critic_consensus, critic_window, daily_scores, user_window
 
 CONTROL = "log_production_budget"
 OPENING_BLOCK = ("criticscore_mean", "log_theatre_count", "log_opening_weekend_revenue", CONTROL)
@@ -219,3 +219,19 @@ def describe_h3_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten rows of the hypothesis-3 dataset, the first by url."""
     return preview(h3_dataset(spark, source_dir), ["url"], 10)
+
+
+CONSENSUS_PAIRS = (("score_std", "log_theatre_count"), ("score_std", "log_opening_weekend_revenue"))
+
+
+def critic_consensus_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Does critics' agreement matter beyond their mean score?
+
+    Over the hypothesis-3 films, the spread of release-window critic scores
+    (sample standard deviation) is correlated with log theatres and log
+    opening revenue, controlling for log budget, with p from n - 2 degrees.
+    """
+    tables = film_tables(spark, source_dir)
+    spread = critic_consensus(tables["expert_reviews"], tables["movie"]).select("url", "score_std")
+    data = review_window_dataset(tables).join(spread, on="url", how="left")
+    return partial_rows(data, CONSENSUS_PAIRS, CONTROL)
