@@ -1,10 +1,11 @@
 """Review aggregates per film: release windows, all-time means, timelines.
 
 Reviews are the largest tables and a few blockbusters hold a large share of
-them.  Every aggregate here first collapses reviews to one row per (film,
-day) with map-side partial aggregation, then joins the much smaller result
-to the film table; a hot film costs one partial row per task, not a skewed
-join partition.
+them.  The window aggregates first collapse reviews to one row per (film,
+day) with map-side partial aggregation and then join the much smaller result
+to the film table, so a hot film costs one partial row per task, not a
+skewed join partition.  The other aggregates group by film, critic or
+(film, reviewer), and their partial aggregates likewise combine map-side.
 """
 
 from __future__ import annotations
