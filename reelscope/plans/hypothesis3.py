@@ -18,7 +18,7 @@ from reelscope.plans.hypothesis2 import (
     ols_coefficient_frame, ols_diagnostic_frame, ols_fit_frame, partial_rows,
 )
 from reelscope.plans.model import film_tables
-from reelscope.plans.reviews import critic_consensus, critic_window, daily_scores, user_window
+from reelscope.plans.reviews import critic_consensus, critic_window, daily_scores, reviewer_overlap, user_window
 
 CONTROL = "log_production_budget"
 OPENING_BLOCK = ("criticscore_mean", "log_theatre_count", "log_opening_weekend_revenue", CONTROL)
@@ -235,3 +235,22 @@ def critic_consensus_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     spread = critic_consensus(tables["expert_reviews"], tables["movie"]).select("url", "score_std")
     data = review_window_dataset(tables).join(spread, on="url", how="left")
     return partial_rows(data, CONSENSUS_PAIRS, CONTROL)
+
+
+AUDIENCE_PAIRS = (("returning_share", "log_avg_run_per_theatre"), ("returning_share", "log_mult_after_opening"))
+
+
+def sustaining_audience_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do films whose early user reviewers come back run longer?
+
+    Over the hypothesis-3 films, the share of release-window user reviewers
+    who review again in the sustaining window is correlated with log run per
+    theatre and log multiplier after the opening, controlling for log
+    budget, with p from n - 2 degrees.
+    """
+    tables = film_tables(spark, source_dir)
+    overlap = reviewer_overlap(tables["user_reviews"], tables["movie"])
+    share = overlap.select("url", F.when(F.col("release_reviewers") > 0,
+                                         F.col("both_windows") / F.col("release_reviewers")).alias("returning_share"))
+    data = review_window_dataset(tables).join(share, on="url", how="left")
+    return partial_rows(data, AUDIENCE_PAIRS, CONTROL)

@@ -25,3 +25,23 @@ def test_consensus_partials_match_numpy_residuals(spark, small_dir):
         rx = rows["score_std"] - z @ np.linalg.lstsq(z, rows["score_std"], rcond=None)[0]
         ry = rows[y] - z @ np.linalg.lstsq(z, rows[y], rcond=None)[0]
         assert got[y]["r"] == pytest.approx(float(np.corrcoef(rx, ry)[0, 1]), abs=1e-9)
+
+
+def test_sustaining_audience_partials_match_numpy_residuals(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    got = {r["y"]: r for r in hypothesis3.sustaining_audience_tests(spark, small_dir).collect()}
+    tables = film_tables(spark, small_dir)
+    overlap = reviews.reviewer_overlap(tables["user_reviews"], tables["movie"])
+    share = overlap.select("url", F.try_divide(F.col("both_windows"), F.col("release_reviewers")).alias("returning_share"))
+    data = hypothesis3.review_window_dataset(tables).join(share, on="url", how="left").toPandas()
+    for y in ("log_avg_run_per_theatre", "log_mult_after_opening"):
+        rows = data[["returning_share", y, "log_production_budget"]].dropna().astype(float)
+        n = len(rows)
+        assert got[y]["n"] == n
+        if n < 3 or rows["returning_share"].nunique() < 2:
+            continue
+        z = np.column_stack([np.ones(n), rows["log_production_budget"]])
+        rx = rows["returning_share"] - z @ np.linalg.lstsq(z, rows["returning_share"], rcond=None)[0]
+        ry = rows[y] - z @ np.linalg.lstsq(z, rows[y], rcond=None)[0]
+        assert got[y]["r"] == pytest.approx(float(np.corrcoef(rx, ry)[0, 1]), abs=1e-9)
