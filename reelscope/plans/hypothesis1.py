@@ -97,3 +97,24 @@ def release_calendar_density(spark: SparkSession, source_dir: str) -> DataFrame:
     """Films released per week and their opening revenue."""
     t = film_tables(spark, source_dir)
     return release_calendar(t["movie"], t["performance"], t["distribution"])
+
+
+COMPETITION_PAIRS = (("production_budget", "theatre_count"), ("production_budget", "opening_weekend_revenue"))
+
+
+def opening_competition_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Budget against theatres and opening revenue, controlling for release-week crowding.
+
+    The control is the number of other films released in the same week
+    (weeks start on Monday), counted per week in one aggregation.  Variables
+    are as in the budget tests; p uses n - 2 degrees.
+    """
+    from reelscope.plans.hypothesis2 import partial_rows
+
+    t = film_tables(spark, source_dir)
+    week = F.date_trunc("week", F.col("reldate")).cast("date")
+    weeks = t["movie"].groupBy(week.alias("_week")).agg(F.count(F.lit(1)).alias("_films"))
+    crowding = (t["movie"].select("movie_id", week.alias("_week")).join(weeks, on="_week", how="inner")
+                .select("movie_id", (F.col("_films") - 1).cast("double").alias("other_releases")))
+    data = budget_frame(t["performance"], t["distribution"]).join(crowding, on="movie_id", how="inner")
+    return partial_rows(data, COMPETITION_PAIRS, "other_releases")

@@ -45,3 +45,23 @@ def test_sustaining_audience_partials_match_numpy_residuals(spark, small_dir):
         rx = rows["returning_share"] - z @ np.linalg.lstsq(z, rows["returning_share"], rcond=None)[0]
         ry = rows[y] - z @ np.linalg.lstsq(z, rows[y], rcond=None)[0]
         assert got[y]["r"] == pytest.approx(float(np.corrcoef(rx, ry)[0, 1]), abs=1e-9)
+
+
+def test_opening_competition_partials_match_numpy(spark, small_dir):
+    from reelscope.plans import hypothesis1
+
+    got = {r["y"]: r for r in hypothesis1.opening_competition_tests(spark, small_dir).collect()}
+    tables = film_tables(spark, small_dir)
+    movies = tables["movie"].toPandas()
+    week = (movies["reldate"].astype("datetime64[ns]").dt.to_period("W-SUN").dt.start_time)
+    movies["other_releases"] = movies.groupby(week)["movie_id"].transform("count") - 1
+    frame = hypothesis1.budget_frame(tables["performance"], tables["distribution"]).toPandas()
+    data = frame.merge(movies[["movie_id", "other_releases"]], on="movie_id")
+    for y in ("theatre_count", "opening_weekend_revenue"):
+        rows = data[["production_budget", y, "other_releases"]].dropna().astype(float)
+        n = len(rows)
+        assert got[y]["n"] == n
+        z = np.column_stack([np.ones(n), rows["other_releases"]])
+        rx = rows["production_budget"] - z @ np.linalg.lstsq(z, rows["production_budget"], rcond=None)[0]
+        ry = rows[y] - z @ np.linalg.lstsq(z, rows[y], rcond=None)[0]
+        assert got[y]["r"] == pytest.approx(float(np.corrcoef(rx, ry)[0, 1]), abs=1e-9)
