@@ -202,3 +202,30 @@ def critic_consensus_by_film(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per film, count, mean, spread and share of high critic scores in the release window."""
     t = film_tables(spark, source_dir)
     return critic_consensus(t["expert_reviews"], t["movie"])
+
+
+def film_genres(metadata: DataFrame, movie: DataFrame) -> DataFrame:
+    """One row per (film, genre): the metadata genre lists split on commas, trimmed, de-duplicated."""
+    items = (metadata.where(F.col("url").isNotNull() & F.col("genre").isNotNull())
+             .select("url", F.explode(F.split("genre", ",")).alias("_g"))
+             .select("url", F.trim("_g").alias("genre")).where(F.col("genre") != "").distinct())
+    return items.join(movie.select("movie_id", "url"), on="url", how="inner")
+
+
+def genre_window_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per genre: films, and the mean over films of the release-window critic and user means.
+
+    Whether the opening-versus-run pattern differs by genre.  A film counts
+    once in every genre it lists.
+    """
+    from reelscope.sources import staging
+
+    t = film_tables(spark, source_dir)
+    genres = film_genres(staging.read_table(spark, source_dir, staging.METADATA), t["movie"])
+    critics = critic_window(t["expert_reviews"], t["movie"]).select("movie_id", "criticscore_mean")
+    users = user_window(t["user_reviews"], t["movie"]).select("movie_id", "userscore_mean")
+    scored = genres.join(critics, on="movie_id", how="left").join(users, on="movie_id", how="left")
+    return scored.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("films"), F.count("criticscore_mean").alias("films_with_critic_mean"),
+        F.avg("criticscore_mean").alias("mean_critic_score"), F.count("userscore_mean").alias("films_with_user_mean"),
+        F.avg("userscore_mean").alias("mean_user_score"))
