@@ -20,6 +20,8 @@ from reelscope.llm.components import connected_components, smallest_connected
 from reelscope.llm.frames import column
 
 SHARD_ROWS = 16_384
+#: Nodes kept in view by a search, at first and after failed audits.
+BEAMS = (16, 64)
 AUDITED = 128
 RECALL = 0.99
 #: Single precision may miss a cosine by about this much; double precision decides.
@@ -46,21 +48,19 @@ def _found_links(graph: hnsw.Graph, queries: np.ndarray, least: float) -> tuple[
     """Links between queries and nodes, searched with a beam that widens until an audit finds enough of them.
 
     The audit compares some queries with every node: half of them had links
-    in the first search.  Where a beam of an eighth of the shard does not do,
-    every query is compared with every node.
+    in the first search.  Where the widest beam does not do, every query is
+    compared with every node of the shard.
     """
-    beam, random = 16, np.random.default_rng(len(queries))
-    while True:
-        if beam > len(graph.vectors) // 8:
-            parts = [(np.nonzero(queries[at:at + 1_000] @ graph.vectors.T >= least - SLACK), at) for at in range(0, len(queries), 1_000)]
-            return np.concatenate([q + at for (q, _), at in parts]), np.concatenate([n for (_, n), _ in parts])
+    random = np.random.default_rng(len(queries))
+    for beam in BEAMS:
         query, node = hnsw.within(graph, queries, least - SLACK, beam)
         linked = np.unique(query)
         checked = np.unique(np.concatenate([random.permutation(linked)[:AUDITED // 2], random.permutation(len(queries))[:AUDITED // 2]]))
         there = int((queries[checked] @ graph.vectors.T >= least - SLACK).sum())
         if int(np.isin(query, checked).sum()) >= RECALL * there:
             return query, node
-        beam *= 4
+    parts = [(np.nonzero(queries[at:at + 1_000] @ graph.vectors.T >= least - SLACK), at) for at in range(0, len(queries), 1_000)]
+    return np.concatenate([q + at for (q, _), at in parts]), np.concatenate([n for (_, n), _ in parts])
 
 
 def _search(queries: pd.DataFrame, index: pd.DataFrame, least: float) -> pd.DataFrame:
