@@ -44,10 +44,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The byte-level BPE tokens of every document, decoded again to prove that nothing is lost."""
+    """The byte-level BPE tokens of every document, with a digest of what they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.token_digests(spark, byte_bpe.encode_texts(spark, docs, ranks), ranks).select(
-        "doc_id", "token_ids", "n_tokens", "ids_sha256", "decoded_sha256")
+    return byte_bpe.token_digests(spark, docs, ranks, with_ids=True).select(
+        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
 
 
 STAGES = [

@@ -199,7 +199,7 @@ def _coder(lines: bytes, pattern: str) -> ByteBpe:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, ranks_path: str, text: str = "text",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with ``token_ids`` (array of long), the encoding of each whole text.
+    """``docs`` with ``token_ids`` (array of int), the encoding of each whole text.
 
     A null text counts as empty and has an empty array.  A column named
     ``token_ids`` is replaced.  The rank file, tens of thousands of short
@@ -210,9 +210,9 @@ def encode_texts(spark: SparkSession, docs: DataFrame, ranks_path: str, text: st
     def batches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = _coder(shared.value, pattern)
         for part in texts:
-            yield pd.DataFrame({"token_ids": [coder.encode(t or "").astype(np.int64) for t in part]})
+            yield pd.DataFrame({"token_ids": [coder.encode(t or "").astype(np.int32) for t in part]})
 
-    return with_results(docs, F.pandas_udf(batches, "token_ids array<long>")(F.col(text)), ("token_ids",))
+    return with_results(docs, F.pandas_udf(batches, "token_ids array<int>")(F.col(text)), ("token_ids",))
 
 
 def decode_tokens(spark: SparkSession, docs: DataFrame, ranks_path: str, token_ids: str = "token_ids") -> DataFrame:
@@ -228,13 +228,14 @@ def decode_tokens(spark: SparkSession, docs: DataFrame, ranks_path: str, token_i
 
 
 def token_digests(spark: SparkSession, docs: DataFrame, ranks_path: str, text: str = "text",
-                  pattern: str = SPLIT_PATTERN) -> DataFrame:
+                  pattern: str = SPLIT_PATTERN, with_ids: bool = False) -> DataFrame:
     """``docs`` with the number of tokens and digests of the ids and of the decoded bytes.
 
     Added are ``n_tokens``, ``ids_sha256`` (ids as little-endian unsigned
-    32-bit integers) and ``decoded_sha256``.  Encoding, decoding and hashing
-    take place text by text inside a task, so no token array is kept.
+    32-bit integers) and ``decoded_sha256``, and ``token_ids`` if asked for.
+    Encoding, decoding and hashing take place text by text inside a task.
     """
+    kinds = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"} | ({"token_ids": "array<int>"} if with_ids else {})
     shared = spark.sparkContext.broadcast(_file(ranks_path))
 
     def batches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -243,11 +244,12 @@ def token_digests(spark: SparkSession, docs: DataFrame, ranks_path: str, text: s
             rows = []
             for text in part:
                 ids = coder.encode(text or "")
-                rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+                row = (len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest())
+                rows.append((*row, ids.astype(np.int32)) if with_ids else row)
+            yield pd.DataFrame(rows, columns=list(kinds))
 
-    digests = F.pandas_udf(batches, "n_tokens long, ids_sha256 string, decoded_sha256 string")
-    return with_results(docs, digests(F.col(text)), ("n_tokens", "ids_sha256", "decoded_sha256"))
+    digests = F.pandas_udf(batches, ", ".join(map(" ".join, kinds.items())))
+    return with_results(docs, digests(F.col(text)), tuple(kinds))
 
 
 def _file(path: str) -> bytes:
