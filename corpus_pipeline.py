@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from reelscope.llm import byte_bpe, decontamination, language_id, pii, simhash
 from reelscope.session import shared_folder
 
-#: Calibrated probability below which a text has no language that dominates it.
-LEAST_CERTAIN = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language of the corpus; those without letters or a dominant language go."""
+    """Documents in a language that can be told; those without any letter go."""
     model = language_id.fit_language_model(docs)
     judged = language_id.identify_language(spark, docs.withColumn("_kept", F.struct(*docs.columns)), model)
-    return judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_CERTAIN)).select("_kept.*")
+    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("_kept.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

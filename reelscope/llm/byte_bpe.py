@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
 #: Pieces and words that a worker remembers, and the longest worth remembering.
-PIECES, WORDS = 800_000, 400_000
+PIECES, WORDS = 250_000, 150_000
 SHORT = 40
 #: Tokens decoded at a time.
 DECODED = 1 << 20
