@@ -24,7 +24,7 @@ _MONTH_NAME = r"^[A-Za-z]{3} [0-9]{1,2},? [0-9]{4}$"
 _STRICT_DMY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 # The early critic export: capitalised month abbreviation, day, year, no comma.
 _STRICT_MONTH_NAME = r"^[A-Z][a-z]{2} [0-9]{1,2} [0-9]{4}$"
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def parse_date(col: Column) -> Column:

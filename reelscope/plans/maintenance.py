@@ -182,12 +182,10 @@ _COUNTS = T.StructType([T.StructField("table_name", T.StringType()), T.StructFie
 def natural_key_model(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The older five tables keyed by url and (title, reldate), without surrogate ids.
 
-    Films are every metadata row with a url, title and readable date, not
-    de-duplicated.  Fact rows are kept only when their film key exists (a
+    Films are all metadata rows, neither filtered nor de-duplicated.  Fact rows are kept only when their film key exists (a
     semi-join), and one row per fact key is kept.
     """
-    films = (raw[staging.METADATA].select("url", "title", parse_date(F.col("reldate")).alias("reldate"))
-             .where(F.col("url").isNotNull() & F.col("title").isNotNull() & F.col("reldate").isNotNull()))
+    films = raw[staging.METADATA].select("url", "title", parse_date(F.col("reldate")).alias("reldate"))
     film_keys = films.select("title", "reldate").distinct()
     perf = loading.performance_candidates(raw[staging.SALES]).join(film_keys, on=["title", "reldate"], how="left_semi")
     dist = (loading.distribution_candidates(raw[staging.SALES]).drop("avg_run_per_theatre")

@@ -97,8 +97,7 @@ def build_model(spark: SparkSession, source_dir: str, root: str | None = None,
     root = root or model_root(spark)
     store = SnapshotStore(spark, root)
     raw = staging.read_sources(spark, source_dir)
-    files = [f for name in sorted(raw) for f in sorted(raw[name].inputFiles())]
-    run_key = fingerprint(LOGIC_VERSION, *files)
+    run_key = fingerprint(LOGIC_VERSION, *staging.source_state(spark, source_dir))
     published = store.published(run_key)
     if published is not None:
         return published
@@ -131,19 +130,9 @@ def build_model(spark: SparkSession, source_dir: str, root: str | None = None,
     return written
 
 
-_PUBLISHED: dict[tuple[str, str, str], dict[str, tuple[str, int]]] = {}
-
-
 def film_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The published film tables for a source folder, loading them if needed.
-
-    Within one Spark application the published version found for a source
-    folder is remembered, so later jobs skip listing the input files again.
-    """
-    key = (spark.sparkContext.applicationId, model_root(spark), source_dir)
-    if key not in _PUBLISHED:
-        _PUBLISHED[key] = build_model(spark, source_dir)
-    return {name: spark.read.parquet(path) for name, (path, _) in _PUBLISHED[key].items()}
+    """The published film tables for a source folder, loading them if they or the exports have changed."""
+    return {name: spark.read.parquet(path) for name, (path, _) in build_model(spark, source_dir).items()}
 
 
 _COUNTS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),

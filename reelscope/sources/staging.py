@@ -69,3 +69,18 @@ def read_sources(spark: SparkSession, source_dir: str,
                  ) -> dict[str, DataFrame]:
     """Read several exports of a source folder by name, with their arrival order."""
     return {name: read_in_order(spark, source_dir, name) for name in names}
+
+
+def source_state(spark: SparkSession, source_dir: str,
+                 names: tuple[str, ...] = (METADATA, SALES, USER_REVIEWS, EXPERT_REVIEWS)) -> list[str]:
+    """Texts that change whenever a file of the exports is added, removed, replaced or rewritten.
+
+    Spark sums up the files' paths, sizes and modification times; their
+    contents are not read.
+    """
+    states = []
+    for name in names:
+        files = spark.read.format("binaryFile").load(table_path(source_dir, name))
+        state = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+        states.append(f"{name}:{files.agg(F.count('*'), F.sum(state)).first()}")
+    return states

@@ -30,12 +30,12 @@ _LOG_SCHEMA = T.StructType([
 
 
 def fingerprint(*parts: str) -> str:
-    """A short stable digest of the given strings."""
-    digest = hashlib.sha1()
+    """A stable digest of the given strings."""
+    digest = hashlib.sha256()
     for part in parts:
         digest.update(part.encode("utf-8"))
         digest.update(b"\0")
-    return digest.hexdigest()[:16]
+    return digest.hexdigest()
 
 
 class SnapshotStore:

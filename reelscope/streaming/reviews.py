@@ -32,49 +32,22 @@ from reelscope.sources.store import SnapshotStore
 EPOCH_SHIFT = 32
 
 
-def _order():
-    return F.struct(F.col(ARRIVAL[0]).alias("f"), F.col(ARRIVAL[1]).alias("r"))
-
-
-def arrival_extremes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Streaming aggregation: per key, the first row's values and the last arrival."""
+def first_arrivals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Streaming aggregation: per key the first row's values, and the micro-batches that first and last had it."""
     values = [c for c in rows.columns if c not in keys and c not in ARRIVAL]
-    first = F.min(F.struct(F.col(ARRIVAL[0]).alias("f"), F.col(ARRIVAL[1]).alias("r"),
-                           *[F.col(v) for v in values])).alias("_first")
-    return rows.groupBy(*keys).agg(first, F.max(_order()).alias("_last"))
-
-
-class _Marks:
-    """Per-epoch high-water marks of the arrival order, in a snapshot store."""
+    first = F.min(F.struct(*ARRIVAL, *values)).alias("_first")
+    timed = rows.withColumn("_now", F.current_timestamp())
+    return timed.groupBy(*keys).agg(first, F.min("_now").alias("_since"), F.max("_now").alias("_last"))
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.store = SnapshotStore(spark, root)
 
-    def before(self, label: str):
-        found = self.store.published_before("arrival_mark", label)
-        if found is None:
-            return None
-        row = self.spark.read.parquet(found["arrival_mark"][0]).first()
-        return None if row is None or row["f"] is None else (row["f"], row["r"])
+def new_rows(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The first rows of the keys that no earlier micro-batch had.
 
-    def save(self, label: str, batch: DataFrame, previous) -> None:
-        mark = batch.agg(F.max("_last").alias("m")).select("m.f", "m.r")
-        if previous is not None:
-            mark = mark.unionByName(self.spark.createDataFrame([previous], "f string, r long"))
-            mark = mark.agg(F.max(F.struct("f", "r")).alias("m")).select("m.f", "m.r")
-        path = f"{self.root}/tables/arrival_mark/epoch={label}"
-        mark.coalesce(1).write.mode("overwrite").parquet(path)
-        self.store.publish("arrival_mark", label, {"arrival_mark": (path, 1)})
-
-
-def new_rows(batch: DataFrame, keys: list[str], mark) -> DataFrame:
-    """Rows of keys whose first arrival lies after ``mark``, with the first row's values."""
-    firsts = batch.select(*keys, "_first.*")
-    if mark is None:
-        return firsts.drop("f", "r")
-    after = F.struct("f", "r") > F.struct(F.lit(mark[0]).alias("f"), F.lit(mark[1]).alias("r"))
-    return firsts.where(after).drop("f", "r")
+    All rows of a micro-batch have the same current time, which a replay
+    keeps, so a key is new exactly if its earliest and latest time are equal,
+    whatever the times of the files it came in.
+    """
+    return batch.where("_since = _last").select(*keys, "_first.*").drop(*ARRIVAL)
 
 
 REVIEW_KEYS = {"user": ["url", "reviewer", "datep"], "critic": ["url", "reviewer_normalized", "date"]}
@@ -87,34 +60,17 @@ def review_rows(stream: DataFrame, movie: DataFrame, kind: str) -> DataFrame:
     return candidates(stream).join(films, on="url", how="inner")
 
 
-def batch_handler(spark: SparkSession, kind: str, root: str, handle):
-    """The ``foreachBatch`` function: pick each epoch's new keys, hand them on, save the mark."""
+def _start(stream: DataFrame, movie: DataFrame, kind: str, checkpoint: str, handle) -> StreamingQuery:
+    """Hand the new keys of every micro-batch to ``handle``, with the batch number and the key columns."""
     keys = REVIEW_KEYS[kind]
-    marks = _Marks(spark, f"{root}/_marks")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        label = f"{epoch_id:012d}"
-        mark = marks.before(label)
-        handle(new_rows(batch, keys, mark), epoch_id, keys)
-        marks.save(label, batch, mark)
-
-    return write
-
+        handle(new_rows(batch, keys), epoch_id, keys)
 
-def _start(stream: DataFrame, movie: DataFrame, kind: str, root: str, checkpoint: str, handle) -> StreamingQuery:
-    rows = review_rows(stream, movie, kind)
-    write = batch_handler(stream.sparkSession, kind, root, handle)
-    return (arrival_extremes(rows, REVIEW_KEYS[kind]).writeStream.outputMode("update")
+    return (first_arrivals(review_rows(stream, movie, kind), keys).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(write).start())
 
 
-def epoch_writer(target: str, kind: str):
-    """Handler writing a review load's new rows of one epoch to ``target``."""
-    if kind == "user":
-        return _epoch_writer(target, "review_id", loading.USER_REVIEW_COLUMNS)
-    return _epoch_writer(target, "expert_review_id", loading.EXPERT_REVIEW_COLUMNS)
-
-
 def _epoch_writer(target: str, id_col: str, columns: tuple[str, ...]):
     def write(rows: DataFrame, epoch_id: int, keys: list[str]) -> None:
         start = (epoch_id + 1) << EPOCH_SHIFT
@@ -125,13 +81,13 @@ def _epoch_writer(target: str, id_col: str, columns: tuple[str, ...]):
 
 def start_user_review_load(stream: DataFrame, movie: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Append newly seen user review keys from ``stream`` to the table at ``target``."""
-    return _start(stream, movie, "user", f"{target}_progress", checkpoint,
+    return _start(stream, movie, "user", checkpoint,
                   _epoch_writer(target, "review_id", loading.USER_REVIEW_COLUMNS))
 
 
 def start_expert_review_load(stream: DataFrame, movie: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Append newly seen critic review keys from ``stream`` to the table at ``target``."""
-    return _start(stream, movie, "critic", f"{target}_progress", checkpoint,
+    return _start(stream, movie, "critic", checkpoint,
                   _epoch_writer(target, "expert_review_id", loading.EXPERT_REVIEW_COLUMNS))
 
 
@@ -175,7 +131,7 @@ def start_window_scores(stream: DataFrame, movie: DataFrame, kind: str, root: st
         increment.write.mode("overwrite").parquet(path)
         store.publish(name, label, {name: (path, spark.read.parquet(path).count())})
 
-    return _start(stream, movie, kind, root, checkpoint, write)
+    return _start(stream, movie, kind, checkpoint, write)
 
 
 def window_result(snapshot: DataFrame, kind: str) -> DataFrame:

@@ -1,47 +1,43 @@
-"""The review stream's per-epoch step, driven with static batches.
-
-Each batch has the shape of the streaming aggregation's output, so replays
-and late repeats can be checked without running a stream (rows are made up
-for the test).
-"""
+"""The review stream over files that arrive late, with old times or with repeats (rows are made up for the test)."""
 
 from __future__ import annotations
 
-import uuid
+import os
+import time
 
 from reelscope.sources import staging
-from reelscope.streaming.reviews import (
-    REVIEW_KEYS, arrival_extremes, batch_handler, epoch_writer, loaded_table, review_rows,
-)
+from reelscope.streaming.reviews import loaded_table, run_until_drained, start_user_review_load, stream_reader
+
+SCHEMA = ", ".join(f"{c} string" for c in staging.USER_REVIEW_COLUMNS)
 
 
-def _rows(spark, rows):
-    cols = staging.USER_REVIEW_COLUMNS + staging.ARRIVAL
-    schema = ", ".join(f"{c} string" for c in staging.USER_REVIEW_COLUMNS) + f", {staging.ARRIVAL[0]} string, {staging.ARRIVAL[1]} long"
-    return spark.createDataFrame([tuple(r) for r in rows], schema).select(*cols)
+def _deliver(spark, folder, name, rows, age_s):
+    """Put one file with the given age into the stream's folder."""
+    staged = folder.parent / f"staged-{name}"
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(staged))
+    part = next(staged.glob("part-*.parquet"))
+    arrived = time.time() - age_s
+    os.utime(part, (arrived, arrived))
+    part.rename(folder / f"{name}.parquet")
 
 
-def test_replay_and_late_repeats(spark, tmp_path):
+def test_late_files_and_repeats(spark, tmp_path):
     movie = spark.createDataFrame([(1, "m/a"), (2, "m/b")], "movie_id long, url string")
-    target = str(tmp_path / f"load-{uuid.uuid4().hex[:6]}")
-    write = batch_handler(spark, "user", f"{target}_progress", epoch_writer(target, "user"))
-    keys = REVIEW_KEYS["user"]
-
-    first = _rows(spark, [("m/a", "5", "u1", "10/01/2020", "f1", 0), ("m/a", "7", "u1", "10/01/2020", "f1", 1),
-                          ("m/b", "3", "u2", "11/01/2020", "f1", 2), ("m/z", "1", "u3", "11/01/2020", "f1", 3)])
-    batch0 = arrival_extremes(review_rows(first, movie, "user"), keys)
-    write(batch0, 0)
-    write(batch0, 0)
-    loaded = {(r["url"], r["reviewer"]): r for r in loaded_table(spark, target).collect()}
-    assert set(loaded) == {("m/a", "u1"), ("m/b", "u2")}
-    assert loaded[("m/a", "u1")]["idvscore"] == 5
-
-    later = _rows(spark, [("m/a", "9", "u1", "2020-01-10", "f2", 0), ("m/b", "8", "u4", "11/01/2020", "f2", 1),
-                          ("m/a", "5", "u1", "10/01/2020", "f1", 0)])
-    batch1 = arrival_extremes(review_rows(first.unionByName(later), movie, "user"), keys)
-    write(batch1, 1)
-    rows = loaded_table(spark, target).collect()
-    by_key = {(r["url"], r["reviewer"]): r for r in rows}
-    assert len(rows) == 3 and set(by_key) == {("m/a", "u1"), ("m/b", "u2"), ("m/b", "u4")}
-    assert by_key[("m/a", "u1")]["idvscore"] == 5
-    assert len({r["review_id"] for r in rows}) == 3
+    incoming, target = tmp_path / "incoming", str(tmp_path / "out")
+    incoming.mkdir()
+
+    def drain():
+        stream = stream_reader(spark, str(incoming), spark.createDataFrame([], SCHEMA).schema)
+        run_until_drained(start_user_review_load(stream, movie, target, str(tmp_path / "checkpoint")))
+        return {(r["url"], r["reviewer"]): r for r in loaded_table(spark, target).collect()}
+
+    _deliver(spark, incoming, "later", [("m/a", "5", "u1", "10/01/2020"), ("m/a", "7", "u1", "10/01/2020"),
+                                        ("m/b", "3", "u2", "11/01/2020"), ("m/z", "1", "u3", "11/01/2020")], 60)
+    loaded = drain()
+    assert {k: r["idvscore"] for k, r in loaded.items()} == {("m/a", "u1"): 5, ("m/b", "u2"): 3}
+
+    _deliver(spark, incoming, "earlier", [("m/a", "9", "u1", "2020-01-10"), ("m/b", "8", "u4", "11/01/2020")], 3600)
+    again = drain()
+    assert {k: r["idvscore"] for k, r in again.items()} == {("m/a", "u1"): 5, ("m/b", "u2"): 3, ("m/b", "u4"): 8}
+    assert all(again[k]["review_id"] == loaded[k]["review_id"] for k in loaded)
+    assert len({r["review_id"] for r in again.values()}) == 3
