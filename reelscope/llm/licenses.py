@@ -63,7 +63,8 @@ def find_licenses(spark: SparkSession, docs: DataFrame, text: str = "text", temp
     """``docs`` with ``licenses``: ``license``, ``likeness`` and ``statement`` of each licence statement.
 
     Every line of a text is compared, and every paragraph of several lines,
-    so that a statement may be wrapped.  A statement belongs to the template
+    so that a statement may be wrapped; a paragraph only counts if none of its
+    lines does.  A statement belongs to the template
     it is most like, of equals to the identifier that comes last.  Null,
     empty and one-word texts have an empty array.  A column named
     ``licenses`` is replaced.
@@ -72,7 +73,6 @@ def find_licenses(spark: SparkSession, docs: DataFrame, text: str = "text", temp
                       for name, pairs in template_table(spark, templates)))
     whole = F.coalesce(column(text), F.lit(""))
     paragraphs = F.filter(F.split(whole, r"\n[\x20\t\r]*\n\s*"), lambda p: F.contains(F.trim(p), F.lit("\n")))
-    segments = F.concat(F.split(whole, r"\n"), paragraphs)
     # With a and b pairs, the coefficient is at most 2 min(a, b) / (a + b).
     least = min_likeness / (2 - min_likeness)
 
@@ -82,10 +82,15 @@ def find_licenses(spark: SparkSession, docs: DataFrame, text: str = "text", temp
             lambda t: F.struct((2 * F.size(F.array_intersect(own, t["pairs"])) / (F.size(own) + F.size(t["pairs"]))).alias("likeness"),
                                t["license"].alias("license")))))[0]
 
-    found = F.transform(segments, lambda s: F.struct(compared(s).alias("best"), s.alias("statement")))
-    found = F.filter(found, lambda f: f["best"]["likeness"] >= min_likeness)
+    def statements(segments: Column) -> Column:
+        found = F.transform(segments, lambda s: F.struct(compared(s).alias("best"), s.alias("statement")))
+        return F.filter(found, lambda f: f["best"]["likeness"] >= min_likeness)
+
+    lines, wrapped = unused_name(docs, "lines"), unused_name(docs, "wrapped")
+    more = F.filter(F.col(wrapped), lambda p: ~F.exists(F.col(lines), lambda line: F.contains(p["statement"], line["statement"])))
     kept, held = [c for c in docs.columns if c.lower() != "licenses"], unused_name(docs, "licenses_found")
-    return docs.select(*map(column, kept), found.alias(held)).select(*map(column, kept), F.transform(held, lambda f: F.struct(
+    found = docs.select(*map(column, kept), statements(F.split(whole, r"\n")).alias(lines), statements(paragraphs).alias(wrapped))
+    return found.select(*map(column, kept), F.concat(F.col(lines), more).alias(held)).select(*map(column, kept), F.transform(held, lambda f: F.struct(
         f["best"]["license"].alias("license"), f["best"]["likeness"].alias("likeness"), f["statement"].alias("statement"))).alias("licenses"))
 
 
