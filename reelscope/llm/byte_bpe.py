@@ -28,7 +28,7 @@ WORD_MASK = (1 << WORD_BITS) - 1
 #: Pieces and words that a worker remembers, and the longest worth remembering.
 PIECES, WORDS = 250_000, 150_000
 SHORT = 40
-#: Tokens decoded at a time.
+#: Tokens decoded at a time, and after which a task hands on the rows it has.
 DECODED = 1 << 20
 
 
@@ -209,8 +209,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, ranks_path: str, text: st
 
     def batches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = _coder(shared.value, pattern)
-        for part in texts:
-            yield pd.DataFrame({"token_ids": [coder.encode(t or "").astype(np.int32) for t in part]})
+        encoded = (coder.encode(text or "") for part in texts for text in part)
+        return _frames(((len(ids), (ids.astype(np.int32),)) for ids in encoded), ["token_ids"])
 
     return with_results(docs, F.pandas_udf(batches, "token_ids array<int>")(F.col(text)), ("token_ids",))
 
@@ -240,18 +240,35 @@ def token_digests(spark: SparkSession, docs: DataFrame, ranks_path: str, text: s
 
     def batches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = _coder(shared.value, pattern)
-        for part in texts:
-            rows = []
-            for text in part:
-                ids = coder.encode(text or "")
-                row = (len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest())
-                rows.append((*row, ids.astype(np.int32)) if with_ids else row)
-            yield pd.DataFrame(rows, columns=list(kinds))
+
+        def digest(text: str | None) -> tuple[int, tuple]:
+            ids = coder.encode(text or "")
+            row = (len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest())
+            return len(ids), (*row, ids.astype(np.int32)) if with_ids else row
+
+        return _frames((digest(text) for part in texts for text in part), list(kinds))
 
     digests = F.pandas_udf(batches, ", ".join(map(" ".join, kinds.items())))
     return with_results(docs, digests(F.col(text)), tuple(kinds))
 
 
+def _frames(rows: Iterator[tuple[int, tuple]], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Frames of rows that come with their number of tokens.
+
+    A frame ends once its rows have ``DECODED`` tokens, so that a task never
+    holds the ids of many long texts.
+    """
+    held, tokens = [], 0
+    for count, row in rows:
+        held.append(row)
+        tokens += count
+        if tokens >= DECODED:
+            yield pd.DataFrame(held, columns=columns)
+            held, tokens = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=columns)
+
+
 def _file(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
