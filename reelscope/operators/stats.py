@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,8 @@ from reelscope.operators.ordering import prefix_sums
 
 
 def as_double(col: str) -> Column:
-    """A column as double, with NaN and infinities turned into null."""
-    c = F.col(col).cast("double")
+    """A column as double, with unreadable text, NaN and infinities turned into null."""
+    c = F.col(col).try_cast("double")
     return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
 
 
@@ -168,35 +168,53 @@ def partial_correlations(df: DataFrame, triples: Sequence[tuple[str, str, str]],
     uses ``n - dof_offset`` degrees of freedom (``n - 2`` by default, as a
     Pearson test on the residuals; pass 3 for the textbook partial test).
     """
-    long = df.select(F.explode(F.array(*[
+    found = {row["q"]: row for row in _partial_moments(df, triples).collect()}
+    return [_partial_correlation(found.get(i), dof_offset) for i in range(len(triples))]
+
+
+def grouped_partial_correlations(df: DataFrame, group: str, triples: Sequence[tuple[str, str, str]],
+                                 *, dof_offset: int = 2) -> dict[str, list[PartialCorrelation]]:
+    """:func:`partial_correlations` within each value of ``group``, from one aggregation.
+
+    The driver receives one row of moments per group and triple, so
+    ``group`` must have few values.
+    """
+    found: dict[str, list[PartialCorrelation]] = {}
+    for row in _partial_moments(df, triples, [group]).orderBy(group, "q").collect():
+        found.setdefault(row[group], []).append(_partial_correlation(row, dof_offset))
+    return found
+
+
+def _partial_moments(df: DataFrame, triples: Sequence[tuple[str, str, str]], groups: Sequence[str] = ()) -> DataFrame:
+    """Count and centred moments of each triple's complete rows, per group; ``q`` numbers the triples."""
+    long = df.select(*groups, F.explode(F.array(*[
         F.struct(F.lit(i).alias("q"), as_double(x).alias("x"), as_double(y).alias("y"), as_double(z).alias("z"))
-        for i, (x, y, z) in enumerate(triples)])).alias("t")).select("t.*").dropna()
-    moments = long.groupBy("q").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxx(F.col("y"), F.col("x")).alias("sxx"), F.regr_syy(F.col("y"), F.col("x")).alias("syy"),
-        F.regr_syy(F.col("z"), F.col("x")).alias("szz"), F.regr_sxy(F.col("y"), F.col("x")).alias("sxy"),
-        F.regr_sxy(F.col("z"), F.col("x")).alias("sxz"), F.regr_sxy(F.col("z"), F.col("y")).alias("syz"))
-    found = {r["q"]: r for r in moments.collect()}
-    out = []
-    for i in range(len(triples)):
-        row = found.get(i)
-        if row is None:
-            out.append(PartialCorrelation(0, None, None))
-            continue
-        n = int(row["n"])
-        sxx, syy, szz, sxy, sxz, syz = (row[c] for c in ("sxx", "syy", "szz", "sxy", "sxz", "syz"))
-        r = None
-        if n >= 3 and sxx and syy and szz and sxx > 0 and syy > 0 and szz > 0:
-            # residual sums of squares and products after regressing on z
-            rxx = sxx - sxz * sxz / szz
-            ryy = syy - syz * syz / szz
-            rxy = sxy - sxz * syz / szz
-            scale_x, scale_y = sxx * 1e-12, syy * 1e-12
-            if rxx > scale_x and ryy > scale_y:
-                r = max(-1.0, min(1.0, rxy / math.sqrt(rxx * ryy)))
-        p = correlation_p(r, n, n - dof_offset) if r is not None else None
-        out.append(PartialCorrelation(n, r, p))
-    return out
+        for i, (x, y, z) in enumerate(triples)])).alias("t")).select(*groups, "t.*")
+    complete = F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()
+    x, y, z = (F.when(complete, F.col(c)) for c in "xyz")
+    return long.groupBy(*groups, "q").agg(
+        F.count(x).alias("n"), F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
+        F.regr_syy(z, x).alias("szz"), F.regr_sxy(y, x).alias("sxy"),
+        F.regr_sxy(z, x).alias("sxz"), F.regr_sxy(z, y).alias("syz"))
+
+
+def _partial_correlation(row: Row | None, dof_offset: int) -> PartialCorrelation:
+    """The partial correlation that a row of moments gives; none without rows or with a constant residual."""
+    if row is None:
+        return PartialCorrelation(0, None, None)
+    n = int(row["n"])
+    sxx, syy, szz, sxy, sxz, syz = (row[c] for c in ("sxx", "syy", "szz", "sxy", "sxz", "syz"))
+    if n < 3 or not (sxx and syy and szz):
+        return PartialCorrelation(n, None, None)
+    # residual sums of squares and products after regressing on z
+    rxx = sxx - sxz * sxz / szz
+    ryy = syy - syz * syz / szz
+    if rxx <= sxx * 1e-12 or ryy <= syy * 1e-12:
+        return PartialCorrelation(n, None, None)
+    r = max(-1.0, min(1.0, (sxy - sxz * syz / szz) / math.sqrt(rxx * ryy)))
+    if n == 3:  # the residuals of three points lie on a line
+        r = math.copysign(1.0, r)
+    return PartialCorrelation(n, r, correlation_p(r, n, n - dof_offset))
 
 
 # --------------------------------------------------------------------------- least squares

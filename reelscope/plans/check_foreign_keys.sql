@@ -1,8 +1,8 @@
 -- Qualifying rows that find no film, per source.
 WITH users AS (SELECT url FROM user_review_rows WHERE datep IS NOT NULL),
 critics AS (SELECT url FROM expert_review_rows WHERE date IS NOT NULL),
-perf AS (SELECT title, reldate FROM performance_rows WHERE title IS NOT NULL AND reldate IS NOT NULL),
-dist AS (SELECT title, reldate FROM distribution_rows WHERE title IS NOT NULL AND reldate IS NOT NULL),
+perf AS (SELECT title, reldate FROM performance_rows WHERE reldate IS NOT NULL),
+dist AS (SELECT title, reldate FROM distribution_rows WHERE reldate IS NOT NULL),
 films AS (SELECT DISTINCT url, title, reldate FROM movie)
 SELECT 'userreviews_raw' AS source, CAST(count(*) AS BIGINT) AS qualifying,
     CAST(count(*) FILTER (WHERE u.url NOT IN (SELECT url FROM films)) AS BIGINT) AS orphan_rows,

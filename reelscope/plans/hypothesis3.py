@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.operators.profile import describe, preview
-from reelscope.operators.stats import correlation_matrix, partial_correlations
+from reelscope.operators.stats import correlation_matrix, grouped_partial_correlations, partial_correlations
 from reelscope.plans.hypothesis2 import (
-    ols_coefficient_frame, ols_diagnostic_frame, ols_fit_frame, partial_rows,
+    PARTIAL_SCHEMA, ols_coefficient_frame, ols_diagnostic_frame, ols_fit_frame, partial_rows,
 )
+from reelscope.plans.loading import qualifying_metadata
 from reelscope.plans.model import film_tables
-from reelscope.plans.reviews import critic_consensus, critic_window, daily_scores, reviewer_overlap, user_window
+from reelscope.plans.reviews import (
+    critic_consensus, critic_window, daily_scores, film_genres, reviewer_overlap, user_window,
+)
+from reelscope.sources import staging
 
 CONTROL = "log_production_budget"
 OPENING_BLOCK = ("criticscore_mean", "log_theatre_count", "log_opening_weekend_revenue", CONTROL)
@@ -54,6 +58,15 @@ def measures(tables: dict[str, DataFrame]) -> DataFrame:
     return joined.where(cond)
 
 
+def with_logs(films: DataFrame) -> DataFrame:
+    """Add the multiple of the opening revenue that a film grossed, and the logs of all measures."""
+    mult = F.col("worldwide_box_office").cast("double") / F.col("opening_weekend_revenue").cast("double")
+    logged = ("theatre_count", "opening_weekend_revenue", "production_budget", "avg_run_per_theatre")
+    return films.select("*", mult.alias("mult_after_opening"),
+                        *[F.log(F.col(c).cast("double")).alias(f"log_{c}") for c in logged],
+                        F.log(mult).alias("log_mult_after_opening"))
+
+
 def review_window_dataset(tables: dict[str, DataFrame], critic: tuple[int, int] = (7, 3),
                           user: tuple[int, int] = (3, 28)) -> DataFrame:
     """The hypothesis-3 dataset with the given critic and user windows.
@@ -61,18 +74,10 @@ def review_window_dataset(tables: dict[str, DataFrame], critic: tuple[int, int]
     Review means are left-joined, so they are null for films without scored
     reviews in the window.
     """
-    base = measures(tables)
+    base = with_logs(measures(tables))
     critics = critic_window(tables["expert_reviews"], tables["movie"], *critic).drop("url")
     users = user_window(tables["user_reviews"], tables["movie"], *user).drop("url")
-    joined = base.join(critics, on="movie_id", how="left").join(users, on="movie_id", how="left")
-    mult = F.col("worldwide_box_office").cast("double") / F.col("opening_weekend_revenue").cast("double")
-    return joined.select(
-        *DATASET_COLUMNS[:13], mult.alias("mult_after_opening"),
-        F.log(F.col("theatre_count").cast("double")).alias("log_theatre_count"),
-        F.log(F.col("opening_weekend_revenue").cast("double")).alias("log_opening_weekend_revenue"),
-        F.log(F.col("production_budget").cast("double")).alias("log_production_budget"),
-        F.log(F.col("avg_run_per_theatre").cast("double")).alias("log_avg_run_per_theatre"),
-        F.log(mult).alias("log_mult_after_opening"))
+    return base.join(critics, on="movie_id", how="left").join(users, on="movie_id", how="left").select(*DATASET_COLUMNS)
 
 
 def h3_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,6 +130,22 @@ def h3_partial_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     return partial_rows(h3_dataset(spark, source_dir), PAIRS, CONTROL)
 
 
+def genre_partial_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The budget-adjusted partial correlations within each genre.
+
+    Does the opening-versus-run pattern hold inside genres?  A film counts
+    once in each genre that its metadata rows list.
+    """
+    tables = film_tables(spark, source_dir)
+    metadata = qualifying_metadata(staging.read_table(spark, source_dir, staging.METADATA))
+    films = film_genres(metadata, tables["movie"]).select("movie_id", "genre").join(
+        review_window_dataset(tables), on="movie_id", how="inner")
+    found = grouped_partial_correlations(films, "genre", [(x, y, CONTROL) for x, y in PAIRS])
+    rows = [(genre, x, y, CONTROL, res.n, res.r, res.p)
+            for genre, results in found.items() for (x, y), res in zip(PAIRS, results)]
+    return spark.createDataFrame(rows, T.StructType([T.StructField("genre", T.StringType()), *PARTIAL_SCHEMA.fields]))
+
+
 def h3_ols_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four hypothesis-3 regressions: coefficients, errors, tests and intervals."""
     return ols_coefficient_frame(h3_dataset(spark, source_dir), MODELS)
@@ -186,7 +207,7 @@ def window_sweep(tables: dict[str, DataFrame]) -> DataFrame:
     computed in one aggregation per review table and all correlations in one
     more, rather than rebuilding the dataset per window.
     """
-    base = review_window_dataset(tables).drop("criticscore_mean", "critics_n", "userscore_mean", "users_n")
+    base = with_logs(measures(tables))
     critics = _window_sums(tables["expert_reviews"], tables["movie"], "date", CRITIC_GRID, "c", True)
     users = _window_sums(tables["user_reviews"], tables["movie"], "datep", USER_GRID, "u", False)
     data = base.join(critics, on="movie_id", how="left").join(users, on="movie_id", how="left")

@@ -36,16 +36,20 @@ def _present(col: str) -> Column:
 
 # --------------------------------------------------------------------------- films
 
+def qualifying_metadata(metadata: DataFrame) -> DataFrame:
+    """Metadata rows that name a film: url, title and reldate are neither null
+    nor empty and the date reads by :func:`parse_date`."""
+    return metadata.where(_present("url") & _present("title") & _present("reldate")
+                          & parse_date(F.col("reldate")).isNotNull())
+
+
 def movie_candidates(metadata: DataFrame) -> DataFrame:
     """Distinct qualifying ``(url, title, reldate)`` rows of a metadata export.
 
-    A row qualifies when url, title and reldate are neither null nor empty
-    and the date reads by :func:`parse_date`.  Url and title are kept as given.
+    Url and title are kept as given.
     """
-    return (metadata.where(_present("url") & _present("title") & _present("reldate"))
-            .select("url", "title", parse_date(F.col("reldate")).alias("reldate"))
-            .where(F.col("reldate").isNotNull())
-            .distinct())
+    return qualifying_metadata(metadata).select(
+        "url", "title", parse_date(F.col("reldate")).alias("reldate")).distinct()
 
 
 def movie_conflicts(candidates: DataFrame) -> dict[str, DataFrame]:
@@ -113,7 +117,7 @@ def upsert_movies(movie: DataFrame, batch_metadata: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- sales
 
 def _link_sales(rows: DataFrame, movie: DataFrame) -> DataFrame:
-    """Match sales rows to films by exact title and release date."""
+    """Match sales rows to films by exact title and release date; a row without a title has no film."""
     films = movie.select("movie_id", "url", "title", "reldate")
     return rows.join(films, on=["title", "reldate"], how="inner")
 
@@ -126,7 +130,7 @@ def performance_candidates(sales: DataFrame) -> DataFrame:
         parse_money(F.col("production_budget")).alias("production_budget"),
         parse_money(F.col("worldwide_box_office")).alias("worldwide_box_office"),
         parse_money(F.col("opening_weekend")).alias("opening_weekend_revenue"))
-        .where(F.col("title").isNotNull() & F.col("reldate").isNotNull()))
+        .where(F.col("reldate").isNotNull()))
 
 
 def load_performance(sales: DataFrame, movie: DataFrame) -> DataFrame:
@@ -148,7 +152,7 @@ def distribution_candidates(sales: DataFrame) -> DataFrame:
                 parse_money(null_tokens(F.col("opening_weekend"))).alias("opening_weekend_revenue"),
                 parse_count(null_tokens(F.col("theatre_count"))).alias("theatre_count"),
                 parse_money(null_tokens(F.col("avg_run_per_theatre"))).alias("avg_run_per_theatre"))
-            .where(F.col("title").isNotNull() & F.col("reldate").isNotNull()))
+            .where(F.col("reldate").isNotNull()))
 
 
 def load_distribution(sales: DataFrame, movie: DataFrame) -> DataFrame:
@@ -161,6 +165,13 @@ def load_distribution(sales: DataFrame, movie: DataFrame) -> DataFrame:
     return first_per_key(linked.select(*DISTRIBUTION_COLUMNS), ["movie_id", "url"])
 
 
+def add_sales(stored: DataFrame | None, loaded: DataFrame) -> DataFrame:
+    """Stored sales rows as they are, and the loaded rows of films that had none."""
+    if stored is None:
+        return loaded
+    return stored.unionByName(loaded.join(stored.select("movie_id"), on="movie_id", how="left_anti"))
+
+
 # --------------------------------------------------------------------------- reviews
 
 def _arrival(df: DataFrame) -> list[Column]:

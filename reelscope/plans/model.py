@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.operators.quality import (
@@ -74,13 +75,20 @@ def model_checks(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return checks
 
 
-def _builders(raw: dict[str, DataFrame]):
+def _builders(raw: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None):
+    """How to make each table from the exports and, if there are any, the stored tables."""
+    stored = stored or {}
     return {
-        "movie": lambda t: loading.load_movie(raw[staging.METADATA]),
-        "performance": lambda t: loading.load_performance(raw[staging.SALES], t["movie"]),
-        "distribution": lambda t: loading.load_distribution(raw[staging.SALES], t["movie"]),
-        "user_reviews": lambda t: loading.load_user_reviews(raw[staging.USER_REVIEWS], t["movie"]),
-        "expert_reviews": lambda t: loading.load_expert_reviews(raw[staging.EXPERT_REVIEWS], t["movie"]),
+        "movie": lambda t: (loading.upsert_movies(stored["movie"], raw[staging.METADATA]) if stored
+                            else loading.load_movie(raw[staging.METADATA])),
+        "performance": lambda t: loading.add_sales(
+            stored.get("performance"), loading.load_performance(raw[staging.SALES], t["movie"])),
+        "distribution": lambda t: loading.add_sales(
+            stored.get("distribution"), loading.load_distribution(raw[staging.SALES], t["movie"])),
+        "user_reviews": lambda t: loading.load_user_reviews(
+            raw[staging.USER_REVIEWS], t["movie"], stored.get("user_reviews")),
+        "expert_reviews": lambda t: loading.load_expert_reviews(
+            raw[staging.EXPERT_REVIEWS], t["movie"], stored.get("expert_reviews")),
     }
 
 
@@ -130,6 +138,43 @@ def build_model(spark: SparkSession, source_dir: str, root: str | None = None,
     return written
 
 
+def load_into(spark: SparkSession, exports: dict[str, DataFrame], name: str,
+              root: str | None = None) -> dict[str, DataFrame]:
+    """Load exports into the film tables kept under ``name``; return the tables.
+
+    ``exports`` holds the four staging exports by name.  The first load makes
+    the tables.  A later one updates and adds films by url, and adds sales of
+    films that had none and reviews whose key is not stored; every stored id,
+    sales row and review stays.  Readers get all five new tables or, if a
+    check fails, the earlier ones.  One load at a time may run per name.
+    """
+    store = SnapshotStore(spark, root or model_root(spark))
+    key = fingerprint("tables by name", name)
+    stored = {table: spark.read.parquet(path) for table, (path, _) in (store.published(key) or {}).items()}
+    run_id = store.new_run()
+    written, tables = {}, {}
+    for table, build in _builders(exports, stored).items():
+        written[table] = store.write_step(key, run_id, table, build(tables))
+        tables[table] = spark.read.parquet(written[table][0])
+    require_no_violations(model_checks(tables))
+    store.publish(key, run_id, written)
+    return tables
+
+
+def load_report(tables: dict[str, DataFrame], earlier: DataFrame) -> DataFrame:
+    """Per film: its id now and in the ``earlier`` film table, and what the other tables hold of it."""
+    report = tables["movie"].join(
+        earlier.select("url", F.col("movie_id").alias("earlier_movie_id")), on="url", how="left")
+    for table in MODEL_TABLES[1:]:
+        rows = tables[table].groupBy("movie_id").agg(F.count(F.lit(1)).alias(f"_{table}"))
+        report = report.join(rows, on="movie_id", how="left")
+    return report.select(
+        "movie_id", "earlier_movie_id", "url", "title", "reldate",
+        F.col("_performance").isNotNull().alias("has_performance"),
+        F.col("_distribution").isNotNull().alias("has_distribution"),
+        *[F.coalesce(f"_{table}", F.lit(0)).cast("long").alias(table) for table in ("user_reviews", "expert_reviews")])
+
+
 def film_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The published film tables for a source folder, loading them if they or the exports have changed."""
     return {name: spark.read.parquet(path) for name, (path, _) in build_model(spark, source_dir).items()}
