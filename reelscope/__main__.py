@@ -17,11 +17,11 @@ import inspect
 from pyspark.sql import DataFrame
 
 from reelscope.plans import (
-    analyses, audits, exports, film_sql, hypothesis1, hypothesis2, hypothesis3, maintenance, model, reviews,
+    analyses, audits, critic_language, exports, film_sql, hypothesis1, hypothesis2, hypothesis3, maintenance, model, reviews,
 )
 from reelscope.session import build_session
 
-_MODULES = (model, exports, audits, film_sql, maintenance, reviews, hypothesis1, hypothesis2, hypothesis3, analyses)
+_MODULES = (model, exports, audits, critic_language, film_sql, maintenance, reviews, hypothesis1, hypothesis2, hypothesis3, analyses)
 _TABLES = {"load_movie": model.movie_table, "load_performance": model.performance_table,
            "load_distribution": model.distribution_table, "load_user_reviews": model.user_reviews_table,
            "load_expert_reviews": model.expert_reviews_table}

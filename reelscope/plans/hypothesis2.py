@@ -79,18 +79,22 @@ def ols_diagnostic_frame(dataset: DataFrame, models, order_by: str = "url", fits
 
 
 def h2_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per film: all-time critic mean with positive theatres, opening revenue and budget, and their logs."""
-    return critic_dataset(film_tables(spark, source_dir))
+    """Per film: all-time critic mean with positive theatres, opening revenue and budget, and their logs.
+
+    Running it reports the number of films as the observed metric ``rows``
+    of ``h2_dataset``, without another pass over the data.
+    """
+    return critic_dataset(film_tables(spark, source_dir)).observe("h2_dataset", F.count(F.lit(1)).alias("rows"))
 
 
 def h2_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson matrix of critic score and the three logs, pairwise deletion."""
-    return correlation_matrix(h2_dataset(spark, source_dir), MATRIX_COLUMNS)
+    return correlation_matrix(critic_dataset(film_tables(spark, source_dir)), MATRIX_COLUMNS)
 
 
 def h2_trend_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares line of each log outcome on critic score at 100 even steps."""
-    return trend_lines(h2_dataset(spark, source_dir), SCORE, OUTCOMES)
+    return trend_lines(critic_dataset(film_tables(spark, source_dir)), SCORE, OUTCOMES)
 
 
 def partial_residuals(dataset: DataFrame) -> DataFrame:
@@ -111,24 +115,24 @@ def partial_residuals(dataset: DataFrame) -> DataFrame:
 
 def h2_partial_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per film and outcome: residuals of critic score and of the outcome after log budget."""
-    return partial_residuals(h2_dataset(spark, source_dir))
+    return partial_residuals(critic_dataset(film_tables(spark, source_dir)))
 
 
 def h2_partial_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Critic score with each log outcome, controlling for log budget; p with n - 2 degrees."""
-    return partial_rows(h2_dataset(spark, source_dir), [(SCORE, o) for o in OUTCOMES], CONTROL)
+    return partial_rows(critic_dataset(film_tables(spark, source_dir)), [(SCORE, o) for o in OUTCOMES], CONTROL)
 
 
 def h2_ols_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each log outcome on critic score and log budget: coefficients, errors, tests, intervals."""
-    return ols_coefficient_frame(h2_dataset(spark, source_dir), MODELS)
+    return ols_coefficient_frame(critic_dataset(film_tables(spark, source_dir)), MODELS)
 
 
 def h2_ols_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit statistics of the two hypothesis-2 regressions."""
-    return ols_fit_frame(h2_dataset(spark, source_dir), MODELS)
+    return ols_fit_frame(critic_dataset(film_tables(spark, source_dir)), MODELS)
 
 
 def h2_ols_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Residual diagnostics of the two hypothesis-2 regressions, Durbin-Watson in url order."""
-    return ols_diagnostic_frame(h2_dataset(spark, source_dir), MODELS)
+    return ols_diagnostic_frame(critic_dataset(film_tables(spark, source_dir)), MODELS)

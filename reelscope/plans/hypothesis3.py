@@ -81,8 +81,12 @@ def review_window_dataset(tables: dict[str, DataFrame], critic: tuple[int, int]
 
 
 def h3_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per film: opening and run measures, release-window critic and sustaining-window user scores."""
-    return review_window_dataset(film_tables(spark, source_dir))
+    """Per film: opening and run measures, release-window critic and sustaining-window user scores.
+
+    Running it reports the number of films as the observed metric ``rows``
+    of ``h3_dataset``, without another pass over the data.
+    """
+    return review_window_dataset(film_tables(spark, source_dir)).observe("h3_dataset", F.count(F.lit(1)).alias("rows"))
 
 
 def block_matrices(dataset: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def block_matrices(dataset: DataFrame) -> DataFrame:
 
 def h3_correlation_matrices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Opening-block and sustaining-block Pearson matrices over each block's complete rows."""
-    return block_matrices(h3_dataset(spark, source_dir))
+    return block_matrices(review_window_dataset(film_tables(spark, source_dir)))
 
 
 def rank_correlates(dataset: DataFrame) -> DataFrame:
@@ -122,12 +126,12 @@ def rank_correlates(dataset: DataFrame) -> DataFrame:
 
 def h3_rank_correlates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Opening-block variables ranked by absolute correlation with critic score."""
-    return rank_correlates(h3_dataset(spark, source_dir))
+    return rank_correlates(review_window_dataset(film_tables(spark, source_dir)))
 
 
 def h3_partial_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Budget-adjusted partial correlations of the two scores with their outcomes."""
-    return partial_rows(h3_dataset(spark, source_dir), PAIRS, CONTROL)
+    return partial_rows(review_window_dataset(film_tables(spark, source_dir)), PAIRS, CONTROL)
 
 
 def genre_partial_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,17 +152,17 @@ def genre_partial_correlations(spark: SparkSession, source_dir: str) -> DataFram
 
 def h3_ols_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     """The four hypothesis-3 regressions: coefficients, errors, tests and intervals."""
-    return ols_coefficient_frame(h3_dataset(spark, source_dir), MODELS)
+    return ols_coefficient_frame(review_window_dataset(film_tables(spark, source_dir)), MODELS)
 
 
 def h3_ols_fit_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit statistics of the four hypothesis-3 regressions."""
-    return ols_fit_frame(h3_dataset(spark, source_dir), MODELS)
+    return ols_fit_frame(review_window_dataset(film_tables(spark, source_dir)), MODELS)
 
 
 def h3_ols_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Residual diagnostics of the four hypothesis-3 regressions, Durbin-Watson in url order."""
-    return ols_diagnostic_frame(h3_dataset(spark, source_dir), MODELS)
+    return ols_diagnostic_frame(review_window_dataset(film_tables(spark, source_dir)), MODELS)
 
 
 def sample_counts(d: DataFrame) -> DataFrame:
@@ -170,7 +174,7 @@ def sample_counts(d: DataFrame) -> DataFrame:
 
 def h3_sample_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dataset rows and how many have a critic window mean, a user window mean, or both."""
-    return sample_counts(h3_dataset(spark, source_dir))
+    return sample_counts(review_window_dataset(film_tables(spark, source_dir)))
 
 
 SWEEP_SCHEMA = T.StructType([
@@ -233,13 +237,13 @@ TEXT_PROFILE = ("url", "title", "reldate")
 
 def describe_h3_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column-by-column profile of the hypothesis-3 dataset (all columns but the id)."""
-    return describe(h3_dataset(spark, source_dir), [c for c in NUMERIC_PROFILE if c not in TEXT_PROFILE],
+    return describe(review_window_dataset(film_tables(spark, source_dir)), [c for c in NUMERIC_PROFILE if c not in TEXT_PROFILE],
                     TEXT_PROFILE)
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten rows of the hypothesis-3 dataset, the first by url."""
-    return preview(h3_dataset(spark, source_dir), ["url"], 10)
+    return preview(review_window_dataset(film_tables(spark, source_dir)), ["url"], 10)
 
 
 CONSENSUS_PAIRS = (("score_std", "log_theatre_count"), ("score_std", "log_opening_weekend_revenue"))
