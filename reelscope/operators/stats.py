@@ -263,17 +263,18 @@ class OlsFit:
         return float(math.sqrt(eig.max() / eig.min())) if eig.min() > 0 else None
 
 
-def _model_frame(df: DataFrame, models: Sequence[tuple[str, Sequence[str]]], keep: Sequence[str] = ()) -> DataFrame:
-    """Long form ``(response, y, x0..xk, keep...)`` of each model's complete rows."""
-    frames = []
-    for response, predictors in models:
-        cols = [as_double(response).alias("y")] + [as_double(p).alias(f"x{i}") for i, p in enumerate(predictors)]
-        frames.append(df.select(F.lit(response).alias("response"), *cols, *keep)
-                      .dropna(subset=["y", *[f"x{i}" for i in range(len(predictors))]]))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+def model_rows(df: DataFrame, models: Sequence[tuple[str, Sequence[str]]], keep: Sequence[str] = ()) -> DataFrame:
+    """Long form ``(keep..., response, y, x0..xk)`` of each model's complete rows.
+
+    Every row of ``df`` is expanded into one row per model, so ``df`` is
+    evaluated once however many models there are.  All models have the same
+    number of predictors.
+    """
+    names = ["y"] + [f"x{i}" for i in range(len(models[0][1]))]
+    per_model = [F.struct(F.lit(response).alias("response"),
+                          *[as_double(c).alias(name) for name, c in zip(names, [response, *predictors], strict=True)])
+                 for response, predictors in models]
+    return df.select(*keep, F.inline(F.array(*per_model))).dropna(subset=names)
 
 
 def fit_ols(df: DataFrame, models: Sequence[tuple[str, Sequence[str]]], *,
@@ -286,7 +287,7 @@ def fit_ols(df: DataFrame, models: Sequence[tuple[str, Sequence[str]]], *,
     predictors are left out.
     """
     k = len(models[0][1])
-    long = _model_frame(df, models)
+    long = model_rows(df, models)
     names = ["y"] + [f"x{i}" for i in range(k)]
     aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m_{c}") for c in names]
     for i, a in enumerate(names):
@@ -336,12 +337,13 @@ def ols_diagnostics(df: DataFrame, fits: Sequence[OlsFit], order_by: str) -> lis
     Skewness and plain kurtosis of the residuals, Jarque-Bera, the omnibus
     K² test (n >= 8), Durbin-Watson over the rows in ``order_by`` order, and
     the condition number of X'X.  The residuals are one more pass over the
-    data; neighbouring residuals are paired by a join on their positions.
+    data, and everything else is read from their ordered copy; neighbouring
+    residuals are paired by a join on their positions.
     """
     if not fits:
         return []
     models = [(f.response, f.predictors) for f in fits]
-    long = _model_frame(df, models, keep=[order_by])
+    long = model_rows(df, models, keep=[order_by])
     fitted = F.lit(None).cast("double")
     for f in fits:
         pred = F.lit(float(f.coef[0]))
@@ -353,7 +355,7 @@ def ols_diagnostics(df: DataFrame, fits: Sequence[OlsFit], order_by: str) -> lis
     following = positioned.select("response", (F.col("pos") - 1).alias("pos"), F.col("e").alias("e_next"))
     steps = (positioned.join(following, on=["response", "pos"], how="inner")
              .groupBy("response").agg(F.sum((F.col("e_next") - F.col("e")) ** 2).alias("dw_num")))
-    shape = resid.groupBy("response").agg(
+    shape = positioned.groupBy("response").agg(
         F.count(F.lit(1)).alias("n"), F.skewness("e").alias("skew"),
         (F.kurtosis("e") + 3.0).alias("kurtosis"), F.sum(F.col("e") ** 2).alias("ss"))
     summary = {r["response"]: r for r in shape.join(steps, on="response", how="left").collect()}
