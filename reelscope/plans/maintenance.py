@@ -128,13 +128,15 @@ def repair_reviews(wide: DataFrame) -> DataFrame:
 
     One output row per input row, repeats included.  The date reads only as
     a capitalised month abbreviation, day and year; the score keeps at most
-    six significant digits and is rounded to two places.
+    six significant digits and is rounded to two places.  Rows are numbered
+    by a digest of the review, because Spark samples the columns that it
+    orders by into the driver and reviews can be long.
     """
     narrow = wide.select(
-        "url", "reviewer", "rev",
+        "url", "reviewer", "rev", F.sha2("rev", 256).alias("rev_sha256"),
         F.coalesce(round_score(F.col("idvscore")), F.lit(0).cast("decimal(5,2)")).alias("idvscore"),
         parse_date_month_name(F.col("dateP")).alias("datep"))
-    with_ids = assign_ids(narrow, ["url", "reviewer", "rev", "idvscore", "datep"], "id")
+    with_ids = assign_ids(narrow, ["url", "reviewer", "rev_sha256", "idvscore", "datep"], "id")
     return with_ids.select("url", "reviewer", "rev", "idvscore", "datep", F.col("id").cast("int").alias("id"))
 
 

@@ -6,6 +6,6 @@ WITH narrow AS (
     FROM expert_reviews_wide
 )
 SELECT url, reviewer, rev, idvscore, datep,
-    CAST(row_number() OVER (ORDER BY url NULLS LAST, reviewer NULLS LAST, rev NULLS LAST,
+    CAST(row_number() OVER (ORDER BY url NULLS LAST, reviewer NULLS LAST, sha256(rev) NULLS LAST,
                             idvscore NULLS LAST, datep NULLS LAST) AS INTEGER) AS id
 FROM narrow
