@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import struct
 from collections.abc import Callable, Iterator
 from heapq import heappop, heappush
 
@@ -25,8 +26,8 @@ from reelscope.llm.frames import with_results
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
-#: Pieces and words that a worker remembers, and the longest worth remembering.
-PIECES, WORDS = 250_000, 150_000
+#: Recent pieces and words that a worker remembers, beside as many older ones, and the longest worth remembering.
+PIECES, WORDS = 150_000, 400_000
 SHORT = 40
 #: Tokens decoded at a time, and after which a task hands on the rows it has.
 DECODED = 1 << 20
@@ -42,7 +43,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.pieces = regex.compile(pattern)
-        self.merged = Memory(lambda piece: np.array(self.merge(piece.encode("utf-8")), dtype="<u4").tobytes(), PIECES)
+        self.merged = Memory(self.piece, PIECES)
         self.words = Memory(self.word, WORDS) if pattern == SPLIT_PATTERN else None
         tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
@@ -126,12 +127,19 @@ class ByteBpe:
             start = ends[start]
         return ids
 
+    def piece(self, piece: str) -> bytes:
+        """The packed ids of one piece."""
+        ids = self.merge(piece.encode("utf-8"))
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def packed(self, text: str) -> bytes:
         """The ids of a text, piece by piece, as little-endian unsigned 32-bit integers."""
         return b"".join(map(self.merged.__getitem__, self.pieces.findall(text)))
 
     def word(self, word: str) -> bytes:
-        """The packed ids of a word with a space in front of it."""
+        """The packed ids of a word with a space in front of it; plain letters are one piece."""
+        if word.isascii() and word.isalpha():
+            return self.piece(" " + word)
         if not word or word[0].isspace() or word[-1].isspace():
             raise NotSplittable
         return self.packed(" " + word)
@@ -165,17 +173,23 @@ class ByteBpe:
 class Memory(dict):
     """Packed ids by text, worked out when first asked for; short texts are remembered.
 
-    It starts afresh when it holds ``most`` texts, which bounds its size.
+    When it holds ``most`` texts, they become the older ones and replace the
+    former older ones.  A text asked for again moves back, so that common
+    texts stay and at most twice ``most`` are held.
     """
 
     def __init__(self, encode: Callable[[str], bytes], most: int):
         super().__init__()
         self.encode, self.most = encode, most
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        ids = self.encode(text)
+        ids = self.older.pop(text, None)
+        if ids is None:
+            ids = self.encode(text)
         if len(text) <= SHORT:
             if len(self) >= self.most:
+                self.older = dict(self)
                 self.clear()
             self[text] = ids
         return ids
