@@ -8,7 +8,7 @@ import random
 import pytest
 import tiktoken
 
-from reelscope.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_tokens, encode_texts, read_ranks
+from reelscope.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, Memory, decode_tokens, encode_texts, read_ranks
 
 TEXTS = ["", " ", "a" * 3000, " " * 500 + "x", "ab" * 900, "\r\n\t  x  ", "It's  we'll\n\n'S", "\x1c a\x85b  c", "日本語 é́ 𒀀", "<|endoftext|>"]
 
@@ -36,3 +36,12 @@ def test_columns_round_trip(spark, ranks_path):
     rows = decode_tokens(spark, encode_texts(spark, docs, ranks_path), ranks_path).collect()
     assert len(rows) == len(TEXTS) + 1
     assert all(bytes(r["decoded"]).decode("utf-8") == (r["text"] or "") for r in rows)
+
+
+def test_memory_keeps_common_texts_and_stays_bounded():
+    asked = []
+    memory = Memory(lambda text: asked.append(text) or text.encode(), most=3)
+    for i in range(20):
+        assert memory["common"] == b"common" and memory[f"rare {i}"] == f"rare {i}".encode()
+        assert len(memory) + len(memory.older) <= 6
+    assert asked.count("common") == 1
