@@ -17,8 +17,13 @@ from reelscope.session import shared_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without any letter go."""
+    """Documents in a language that can be told; those without any letter go.
+
+    If no document names its language, none can be told and all with a letter stay.
+    """
     model = language_id.fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_id.identify_language(spark, docs.withColumn("_kept", F.struct(*docs.columns)), model)
     return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("_kept.*")
 
