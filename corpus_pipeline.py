@@ -2,6 +2,8 @@
 
 Each stage takes the documents its predecessor kept, applies one corpus
 operator and returns the documents it keeps; the last returns their tokens.
+The first numbers the documents, so that later ones tell apart documents
+whose ids are repeated or missing.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 from reelscope.llm import byte_bpe, decontamination, language_id, pii, simhash
 from reelscope.session import shared_folder
 
+#: A number of its own for every document, written with the first stage's result.
+ROW = "document_row"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told; those without any letter go.
@@ -23,21 +28,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     model = language_id.fit_language_model(docs)
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        return docs.where(F.col("text").rlike(r"\p{L}")).withColumn(ROW, F.monotonically_increasing_id())
     judged = language_id.identify_language(spark, docs.withColumn("_kept", F.struct(*docs.columns)), model)
-    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("_kept.*")
+    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("_kept.*").withColumn(
+        ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates: that with the smallest id, of equal ids the first."""
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = simhash.near_duplicates(docs.select(place.alias("place"), "text"), "place", shingle_words=3, max_bits=2)
+    dropped = groups.where(F.col(f"place.{ROW}") != F.col(f"component_id.{ROW}")).select(f"place.{ROW}")
+    return docs.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    found = decontamination.find_benchmark_passages(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    found = decontamination.find_benchmark_passages(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key=ROW)
+    return docs.join(found.where("contaminated").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -189,23 +190,30 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
     clean, as is everything if the benchmark has no words.
 
     The benchmark is sent to the tasks.  One of over ``query_words`` words
-    goes in blocks, each held against all documents before the next.
+    goes in blocks, each held against all documents before the next.  The
+    documents are then numbered and saved first, since keys may be repeated
+    or null.
     """
     rows = docs.select(column(key).alias("key"), column(text).alias("text"))
-    found = []
-    for block in _item_blocks(benchmark, item, item_text, query_words):
-        if found:
-            found[-1] = found[-1].checkpoint()
-        searched = _searcher(spark, passages(block, window), 2 * window)(F.col("text"))
-        found.append(rows.select("key", searched.alias("found")).select("key", "found.*"))
-    if len(found) > 1:
+    blocks = _item_blocks(benchmark, item, item_text, query_words)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        searched = _searcher(spark, passages(first, window), 2 * window)(F.col("text"))
+        found = rows.select("key", searched.alias("found")).select("key", "found.*")
+    else:
+        rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+        parts = []
+        for block in chain((first, second), blocks):
+            searched = _searcher(spark, passages(block, window), 2 * window)(F.col("text"))
+            parts.append(rows.select("row", "key", searched.alias("found")).select("row", "key", "found.*").checkpoint())
         lists = (F.flatten(F.collect_list(c)).alias(c) for c in ("runs", "items", "near_items"))
-        found = [reduce(DataFrame.unionByName, found).groupBy("key").agg(F.max("n_words").alias("n_words"), *lists)]
+        found = reduce(DataFrame.unionByName, parts).groupBy("row").agg(
+            F.first("key").alias("key"), F.max("n_words").alias("n_words"), *lists)
     start = F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).cast("long").alias("till"))
     hit = F.aggregate(F.array_sort("runs"), start, lambda seen, run: F.struct(
         (seen["hit"] + F.greatest(F.lit(0), run["past"] - F.greatest(run["first"], seen["till"]))).alias("hit"),
         F.greatest(seen["till"], run["past"]).alias("till")), lambda seen: seen["hit"])
-    return found[0].withColumn("n_hit", hit).select(
+    return found.withColumn("n_hit", hit).select(
         F.col("key").alias(key), "n_words", "n_hit", F.array_sort(F.array_distinct("items")).alias("items"),
         F.array_sort(F.array_distinct("near_items")).alias("near_items"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))

@@ -15,3 +15,14 @@ def test_documents_without_language_labels_stay(spark):
     docs = _documents(spark, [(1, "A plain text."), (2, None), (3, "12 34 !?"), (4, "Ein Text.")])
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
+def test_repeated_and_missing_ids_are_dropped_row_by_row(spark, tmp_path):
+    copied, leaked = "one text that stands here more than once", " ".join(f"w{i}" for i in range(20))
+    rows = [(1, copied), (1, copied), (None, copied), (2, leaked), (None, leaked + " end"), (2, "a text with the id of another"), (None, "a text without id")]
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = corpus_pipeline.keep_known_languages(spark, _documents(spark, rows), "").checkpoint()
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "").checkpoint()
+    assert [(r["doc_id"], r["text"]) for r in once.where(once.text == copied).collect()] == [(1, copied)]
+    clean = corpus_pipeline.drop_contaminated(spark, once, str(tmp_path))
+    assert {(r["doc_id"], r["text"]) for r in clean.collect()} == {(1, copied), *rows[5:]}

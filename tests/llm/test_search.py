@@ -115,3 +115,11 @@ def test_benchmark_passages(spark):
         rows = decontamination.find_benchmark_passages(spark, docs, benchmark, query_words=most).collect()
         assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"], r["contaminated"]) for r in rows} == expected
         assert all(set(r["items"]) <= set(r["near_items"]) for r in rows)
+
+
+def test_benchmark_blocks_keep_rows_with_equal_keys_apart(spark):
+    docs = spark.createDataFrame([(1, "red green"), (1, "blue"), (None, "red"), (None, "none")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, w) for i, w in enumerate("red green blue".split())], "item_id long, text string")
+    for most in (500_000, 1):
+        rows = decontamination.find_benchmark_passages(spark, docs, benchmark, query_words=most).collect()
+        assert sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"]) for r in rows) == [(0, 1, 0), (0, 1, 1), (1, 1, 1), (1, 2, 2)]
