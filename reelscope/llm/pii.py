@@ -84,23 +84,25 @@ def _spans(kind: Kind, text: Column, found: Column, min_score: float) -> Column:
     """Confirmed spans among the matches of a kind.
 
     The text is split at the matches; the lengths of the pieces and matches
-    add up to the places of the spans.
+    add up to the places of the spans.  The last characters of both are
+    handed on, as context words may stand before an earlier match or in it.
     """
     empty = F.array().cast(SPANS)
 
     def step(seen: Column, pair: Column) -> Column:
         first = seen["at"] + F.length(pair["before"])
         past = first + F.length(pair["match"])
-        near = F.lower(F.right(pair["before"], F.lit(CONTEXT))).rlike(kind.context)
+        before = F.right(F.concat(seen["near"], pair["before"]), F.lit(CONTEXT))
+        near = F.lower(before).rlike(kind.context)
         score = F.lit(kind.score) + F.when(near, 0.4).otherwise(0.0)
         span = F.struct(F.lit(kind.name).alias("kind"), first.alias("start"), past.alias("end"), score.alias("score"))
         wanted = _confirmed(kind.name, pair["match"]) & (F.lit(kind in BASE) | (score >= min_score))
-        return F.struct(past.alias("at"), F.when(wanted, F.concat(seen["spans"], F.array(span).cast(SPANS))).otherwise(
+        return F.struct(past.alias("at"), F.right(F.concat(before, pair["match"]), F.lit(CONTEXT)).alias("near"), F.when(wanted, F.concat(seen["spans"], F.array(span).cast(SPANS))).otherwise(
             seen["spans"]).alias("spans"))
 
     pairs = F.zip_with(F.split(text, kind.pattern, -1), found, lambda piece, match: F.struct(
         piece.alias("before"), match.alias("match")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("near"), empty.alias("spans"))
     spans = F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()), start, step, lambda seen: seen["spans"])
     return F.when(F.size(found) > 0, spans).otherwise(empty)
 

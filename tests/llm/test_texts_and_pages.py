@@ -19,6 +19,14 @@ def test_personal_data_spans(spark):
            [("phone", 0, 17)], [("iban", 5, 32)], [("secret", 9, 33)], [("local_phone", 5, 17)]]
 
 
+def test_context_before_and_in_earlier_matches(spark):
+    # Invented numbers and an invented key.
+    assert _spans(spark, [
+        "Phone: 030 123 4567, 030 765 4321", "AWS_SECRET_ACCESS_TOKEN=0a1b2c3d4e5f60718293a4b5",
+        "Phone: 030 123 4567, and much later on in the same text 030 765 4321",
+    ]) == [[("local_phone", 7, 19), ("local_phone", 21, 33)], [("secret", 24, 48)], [("local_phone", 7, 19)]]
+
+
 def test_long_runs_and_masks(spark):
     texts = ["7" * 200_000, "a" * 300_000, "a.b@c.de " * 300, None, "mail x@y.zz or +1 (017) 555-7713"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, pii_spans int")
