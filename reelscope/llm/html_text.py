@@ -8,6 +8,7 @@ article; neighbours that read like parts of it are kept with it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -31,12 +32,16 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "strike strong sub sup time tt u var".split())
 #: Elements that never belong to the article.
 BESIDE = frozenset("head nav header footer aside form button select dialog menu object svg canvas audio video".split())
-#: The same by words in a class, id or role.
+#: The same by words in a role, and by those in a class or id unless most of the page's text has them.
 BESIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
     "popup promo promotion related reply replies respond share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
+#: Words for what readers write, which may be longer than the article.
+BY_READERS = frozenset("comment comments disqus replies reply respond".split())
+#: Words that make a class tell what a page has, not what the element is.
+LAYOUT_WORDS = frozenset("has with no without open closed enabled disabled".split())
 #: Elements that a new one of the same group closes.
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                   "th": {"td", "th"}, "option": {"option"}}
@@ -45,11 +50,17 @@ WHOLE = frozenset(("article", "main"))
 
 @dataclass
 class Element:
-    """An element with the blocks of text directly in it, its points and its sizes."""
+    """An element with the blocks of text directly in it, its points and its sizes.
+
+    ``marks`` are the class and id words, its own and those around it, that set it beside the article;
+    ``in_whole`` tells whether it is in an ``article`` or ``main`` element.
+    """
 
     tag: str
     parent: Element | None
     beside: bool
+    marks: frozenset[str] = frozenset()
+    in_whole: bool = False
     points: float = 0.0
     size: int = 0
     linked: int = 0
@@ -57,6 +68,7 @@ class Element:
 
 
 def _is_beside(tag: str, attributes: str) -> bool:
+    """Whether the tag, the role or being hidden sets an element beside the article."""
     if tag in BESIDE:
         return True
     if not attributes or tag in ("html", "body", *WHOLE):
@@ -65,14 +77,52 @@ def _is_beside(tag: str, attributes: str) -> bool:
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
             return True
-        if name in ("class", "id", "role") and any(w.lower() in BESIDE_WORDS for w in NAME_PARTS.findall(value)):
+        if name == "role" and any(w.lower() in BESIDE_WORDS for w in NAME_PARTS.findall(value)):
             return True
     return False
 
 
-def parse(html: str) -> Element:
-    """The elements of a page with their text, without those beside the article."""
+def _marks(tag: str, attributes: str) -> frozenset[str]:
+    """The words in class and id that speak for an element beside the article.
+
+    A word that is only part of a name has a hyphen in front: ``widget-text`` says less than ``widget``.
+    """
+    if not attributes or tag in ("html", "body", *WHOLE):
+        return frozenset()
+    found = set()
+    for attribute, *values in ATTRIBUTE.findall(attributes):
+        for name in "".join(values).split() if attribute.lower() in ("class", "id") else ():
+            words = [w.lower() for w in NAME_PARTS.findall(name)]
+            if LAYOUT_WORDS.isdisjoint(words):
+                found.update(w if len(words) == 1 else f"-{w}" for w in words if w in BESIDE_WORDS)
+    return frozenset(found)
+
+
+def _meaningless(sizes: Counter[tuple[bool, frozenset[str]]]) -> frozenset[str]:
+    """The marks that set nothing beside the article on a page, by the sizes from :func:`parse`.
+
+    These are marks of over half of the text that readers did not write; on a
+    page with an ``article`` or ``main`` element, of the text in it.  If all
+    that text would still be left out, the marks of its largest part go, too.
+    """
+    written = {key: n for key, n in sizes.items() if BY_READERS.isdisjoint(m.lstrip("-") for m in key[1])} or sizes
+    inside = any(in_whole for in_whole, _ in written)
+    own = {marks: n for (in_whole, marks), n in written.items() if in_whole == inside}
+    shares: Counter[str] = Counter()
+    for marks, n in own.items():
+        shares.update(dict.fromkeys(marks, n))
+    ignored = frozenset(m for m, n in shares.items() if 2 * n > sum(own.values()))
+    return ignored if not own or any(marks <= ignored for marks in own) else ignored | max(own, key=own.__getitem__)
+
+
+def parse(html: str, ignored: frozenset[str] = frozenset()) -> tuple[Element, Counter[tuple[bool, frozenset[str]]]]:
+    """The elements of a page with their text, without those beside the article.
+
+    The marks in ``ignored`` do not count.  Also returned is how much unlinked
+    text has each set of other marks, inside ``article`` and ``main`` elements and outside.
+    """
     root = here = Element("", None, False)
+    sizes: Counter[tuple[bool, frozenset[str]]] = Counter()
     text: list[str] = []
     in_link, linked = False, 0
 
@@ -80,8 +130,11 @@ def parse(html: str) -> Element:
         nonlocal linked
         block = " ".join(unescape("".join(text)).split()) if text else ""
         if block and not here.beside:
-            here.children.append(block)
-            score(here, block, min(linked, len(block)))
+            if len(block) > linked:
+                sizes[here.in_whole, here.marks] += len(block) - linked
+            if not here.marks:
+                here.children.append(block)
+                score(here, block, min(linked, len(block)))
         text.clear()
         linked = 0
 
@@ -118,10 +171,13 @@ def parse(html: str) -> Element:
             elif tag not in VOID:
                 while here.tag == "p" or here.tag in CLOSED_BY_NEXT.get(tag, ()):
                     here = here.parent
-                here = Element(tag, here, here.beside or _is_beside(tag, attributes))
+                here = Element(tag, here, here.beside or _is_beside(tag, attributes), here.marks | _marks(tag, attributes) - ignored,
+                               here.in_whole or tag in WHOLE)
                 here.parent.children.append(here)
+                if tag in WHOLE and not here.beside:
+                    sizes[True, here.marks] += 0
     end_block()
-    return root
+    return root, sizes
 
 
 def score(owner: Element, block: str, linked: int) -> None:
@@ -165,7 +221,11 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    rated = [(e.points * (1.0 - e.linked / e.size), e) for e in _elements(parse(html)) if e.size]
+    root, sizes = parse(html)
+    ignored = _meaningless(sizes)
+    if ignored:
+        root, _ = parse(html, ignored)
+    rated = [(e.points * (1.0 - e.linked / e.size), e) for e in _elements(root) if e.size]
     if not rated:
         return ""
     points, best = max(rated, key=lambda r: r[0])

@@ -54,6 +54,19 @@ def test_page_text():
     assert html_text.main_text("<p>" * 3000 + "deep") == "deep"
 
 
+def test_page_text_in_wrappers_named_after_other_parts():
+    text, comments = "Text, more text. " * 9 + "End.", '<div id="comments"><p>' + "A reader's long, long comment. " * 20 + "</p></div>"
+    for name in ("elementor-widget-text-editor", "content has-sidebar", "page with-header", "no-comments", "widget"):
+        page = f'<body><div class="{name}"><p>{text}</p></div><div class="sidebar"><p>Aside</p></div>{comments}</body>'
+        assert html_text.main_text(page) == text
+    parts = "".join(f'<div class="elementor-widget"><p>{text}</p></div>' for _ in range(3))
+    assert html_text.main_text(f"<body><div>{parts}</div>{comments}</body>") == " ".join([text] * 3)
+    for article in ("", "<p>Short</p>"):
+        assert html_text.main_text(f'<div class="ad">{text}</div><article>{article}</article>') == article[3:-4]
+    code = '<article><p>Code:</p><pre>a = 1 <span class="hljs-comment"># one</span> b</pre></article>'
+    assert html_text.main_text(code) == "Code: a = 1 # one b"
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.org/es/1?x", "https://example.org/en/12", "https://example.org/en/2#t", "http://x.com/fr/", "http://com/de/5",
             "http://x.net/", "http://x.org", None, "no scheme", "http://notexample.org/es/"]
