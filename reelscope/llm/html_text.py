@@ -46,6 +46,7 @@ LAYOUT_WORDS = frozenset("has with no without open closed enabled disabled".spli
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                   "th": {"td", "th"}, "option": {"option"}}
 WHOLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -212,12 +213,53 @@ def _blocks(top: Element) -> Iterator[str]:
             waiting.extend(reversed(part.children))
 
 
+def _gathered(root: Element, best: Element, points: float, rated: list[tuple[float, Element]]) -> Iterator[str]:
+    """The blocks of an article that may be spread over several elements.
+
+    It reaches up to the element that holds the best one and all others with a
+    fifth of its points.  Of the parts in there stay those with that many
+    points, those with long text and few links, and headings and paragraphs
+    that are not mostly links; of the rest of the page, its main headings.
+    """
+    line = [best]
+    while line[-1].parent:
+        line.append(line[-1].parent)
+    above = {id(element): at for at, element in enumerate(line)}
+    # Where the branch of each other element leaves the line from the best one up to the root.
+    leaves, strong = dict(above), {id(element) for rate, element in rated if rate >= 0.2 * points}
+    reach = 1
+    for _, element in rated:
+        if id(element) in strong and id(element) not in leaves:
+            branch = []
+            while id(element) not in leaves:
+                branch.append(id(element))
+                element = element.parent
+            leaves.update(dict.fromkeys(branch, leaves[id(element)]))
+            reach = max(reach, leaves[id(element)])
+    waiting: list[tuple[Element | str, bool]] = [(root, False)]
+    while waiting:
+        part, within = waiting.pop()
+        if isinstance(part, str):
+            if within and len(part) > 80:
+                yield part
+        elif part.beside or not part.size:
+            continue
+        elif part is best or part.tag == "h1" and 2 * part.linked < part.size or within and id(part) not in above and (
+                id(part) in strong or part.size > 80 and part.linked < 0.25 * part.size
+                or part.tag in ("p", *HEADINGS) and 2 * part.linked < part.size):
+            yield from _blocks(part)
+        elif id(part) in above:
+            waiting.extend((c, above[id(part)] <= reach) for c in reversed(part.children))
+        else:
+            waiting.extend((c, within) for c in reversed(part.children) if isinstance(c, Element))
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks in page order joined by a space; empty if there is none.
 
     The best element's share of points shrinks with the share of its text in
     links.  If it lies in an ``article`` or ``main`` element, that is taken
-    whole; else neighbours with a fifth of its points or with long text and few links stay.
+    whole; else see :func:`_gathered`.
     """
     if not html:
         return ""
@@ -234,16 +276,7 @@ def main_text(html: str | None) -> str:
         around = around.parent
     if around:
         return " ".join(_blocks(around))
-    if not best.parent:
-        return " ".join(_blocks(best))
-    kept = []
-    for part in best.parent.children:
-        if part is best or isinstance(part, Element) and not part.beside and part.size and (
-                part.points * (1.0 - part.linked / part.size) >= 0.2 * points or part.size > 80 and part.linked < 0.25 * part.size):
-            kept.extend(_blocks(part))
-        elif isinstance(part, str) and len(part) > 80:
-            kept.append(part)
-    return " ".join(kept)
+    return " ".join(_gathered(root, best, points, rated))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -67,6 +67,15 @@ def test_page_text_in_wrappers_named_after_other_parts():
     assert html_text.main_text(code) == "Code: a = 1 # one b"
 
 
+def test_page_text_spread_over_sections():
+    text, links = "Text, more text. " * 9 + "End.", '<div><a href="/">' + "link " * 30 + "</a></div>"
+    sections = f"<section><div><p>{text}</p></div></section>" * 3
+    assert html_text.main_text(f"<body>{links}<div>{sections}{links}</div></body>") == " ".join([text] * 3)
+    body = f'<div><h1>Title</h1><p>Lead.</p><div><p>{text}</p><p>{text}</p></div><p><a href="/">More</a></p>{links}</div>'
+    assert html_text.main_text(f"<body>{body}</body>") == f"Title Lead. {text} {text}"
+    assert html_text.main_text(f"<body><div><h1>Title</h1></div><div><div><p>{text}</p></div></div></body>") == f"Title {text}"
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.org/es/1?x", "https://example.org/en/12", "https://example.org/en/2#t", "http://x.com/fr/", "http://com/de/5",
             "http://x.net/", "http://x.org", None, "no scheme", "http://notexample.org/es/"]
