@@ -1,7 +1,8 @@
 """Near-duplicate embeddings.
 
-The vectors are dealt into shards of bounded size, each with a navigable
-small-world graph.  Every vector is looked up in every shard; audits against
+Equal vectors are reduced to one, which would else fill each other's lists of
+neighbours.  The distinct ones are dealt into shards of bounded size, each with
+a navigable small-world graph.  Every vector is looked up in every shard; audits against
 all vectors of a shard widen the search until enough links are found, and each
 link is confirmed by its cosine in double precision.
 """
@@ -40,7 +41,8 @@ def _index(rows: pd.DataFrame) -> pd.DataFrame:
     vectors = _unit(rows["embedding"])
     graph, order = hnsw.build(vectors.astype(np.float32))
     packed = io.BytesIO()
-    np.savez(packed, keys=rows["key"].to_numpy()[order], vectors=vectors[order], **{f"layer{i}": a for i, a in enumerate(graph.layers)})
+    np.savez(packed, keys=rows["key"].to_numpy()[order], copies=rows["copies"].to_numpy()[order], vectors=vectors[order],
+             **{f"layer{i}": a for i, a in enumerate(graph.layers)})
     return pd.DataFrame({"size": [rows["size"].iloc[0]], "shard": [rows["shard"].iloc[0]], "graph": [packed.getvalue()]})
 
 
@@ -64,13 +66,13 @@ def _found_links(graph: hnsw.Graph, queries: np.ndarray, least: float) -> tuple[
 
 
 def _search(queries: pd.DataFrame, index: pd.DataFrame, least: float) -> pd.DataFrame:
-    """For each query its number of links in a shard, and links that join all it is connected with there."""
+    """For each query its number of links in a shard, copies included, and links that join all it is connected with there."""
     empty = pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="Int64"), "n": pd.Series(dtype="int64")})
     if queries.empty or index.empty:
         return empty
     held = np.load(io.BytesIO(index["graph"].iloc[0]))
     keys, vectors = held["keys"], held["vectors"]
-    graph = hnsw.Graph(vectors.astype(np.float32), [held[f"layer{i}"] for i in range(len(held.files) - 2)])
+    graph = hnsw.Graph(vectors.astype(np.float32), [held[f"layer{i}"] for i in range(len(held.files) - 3)])
     own, wanted = queries["key"].to_numpy(), _unit(queries["embedding"])
     query, node = _found_links(graph, wanted.astype(np.float32), least)
     true = own[query] != keys[node]
@@ -83,7 +85,8 @@ def _search(queries: pd.DataFrame, index: pd.DataFrame, least: float) -> pd.Data
     names, place = np.unique(np.concatenate([own[query], keys[node]]), return_inverse=True)
     joined = smallest_connected(len(names), place[:len(query)], place[len(query):])
     apart = joined != np.arange(len(names))
-    linked, counts = np.unique(query, return_counts=True)
+    linked, each = np.unique(query, return_inverse=True)
+    counts = np.bincount(each, weights=held["copies"][node]).astype(np.int64)
     return pd.concat([pd.DataFrame({"a": own[linked], "b": pd.array([pd.NA] * len(linked), dtype="Int64"), "n": counts}),
                       pd.DataFrame({"a": names[apart], "b": pd.array(names[joined[apart]], dtype="Int64"), "n": 0})])
 
@@ -100,7 +103,8 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", embedding: s
     rows = vectors.select(column(key).alias("key"), column(embedding).cast("array<double>").alias("embedding"))
     usable = F.coalesce((F.size("embedding") > 0) & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
                         & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    dealt = rows.where(usable).withColumn("size", F.size("embedding"))
+    dealt = rows.where(usable).groupBy("embedding").agg(F.min("key").alias("key"), F.count("*").alias("copies")).withColumn(
+        "size", F.size("embedding")).checkpoint()
     shards = max(1, -(-dealt.count() // shard_rows))
     number = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
     graphs = dealt.withColumn("shard", number).groupBy("size", "shard").applyInPandas(
@@ -112,7 +116,10 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id", embedding: s
         lambda q, g: _search(q, g, min_cosine), "a long, b long, n long").checkpoint()
     counts = found.where("n > 0").groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("n_links"))
     parts = connected_components(found.where("b is not null").select("a", "b")).withColumnRenamed("node", "key")
-    return rows.select("key").join(counts, "key", "left").join(parts, "key", "left").select(
+    distinct = dealt.join(counts, "key", "left").join(parts, "key", "left").select(
+        "embedding", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "key").alias("component")).checkpoint()
+    return rows.join(distinct, "embedding", "left").select(
         F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "key").alias("component_id"), F.coalesce(F.col("component") == F.col("key"), F.lit(True)).alias("kept"))
 

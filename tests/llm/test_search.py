@@ -88,6 +88,18 @@ def test_near_duplicate_vectors(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(len(vectors), len(rows)))
 
 
+def test_every_copy_of_a_vector_is_linked(spark):
+    # Most other vectors have a link, too, so that few of the audited ones are copies.
+    draw = np.random.default_rng(8)
+    others = draw.normal(size=(1_800, 16))
+    vectors = np.concatenate([others, others + 0.01 * draw.normal(size=others.shape), np.tile(draw.normal(size=16), (80, 1))])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>").coalesce(1)
+    found = {r["vec_id"]: r for r in embeddings.near_duplicate_vectors(rows).collect()}
+    assert len(found) == len(vectors)
+    assert {(found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) for i in range(3_601, 3_680)} == {(79, 3_600, False)}
+    assert found[3_600]["kept"]
+
+
 def test_benchmark_passages(spark):
     draw = random.Random(7)
     vocabulary = [f"w{i}" for i in range(30)] + ["É", "x1"]
