@@ -27,7 +27,7 @@ from reelscope.session import shared_folder, shuffle_partitions
 END, BEGIN = (np.uint64(xxhash.xxh64_intdigest(mark)) for mark in (b" ", b"  "))
 NOTHING = np.uint64(0)
 #: Tokens whose n-grams are counted, and looked up, together.
-HELD_TOKENS = 1 << 21
+HELD_TOKENS = 1 << 19
 #: Bytes of a text that are split into words at a time.
 SLICE = 1 << 24
 #: Texts by which contexts are found that are frequent enough to be spread, and the share of the n-grams that such a one has.
