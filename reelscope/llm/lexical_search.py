@@ -29,7 +29,7 @@ from reelscope.session import shared_folder
 #: Lower-cases A-Z and keeps ASCII letters and digits and all bytes of other characters; the rest separates terms.
 TERM_BYTES = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 #: Coordinates for each distinct term, and the most in a sketch; fewer only loosen the bounds.
-COORDINATES, WIDEST = 16, 1 << 20
+COORDINATES, WIDEST = 8, 1 << 20
 #: A coordinate of this value stands for any frequency from it up.
 FULL = 255
 #: Bounds in single precision are raised by this factor, so that rounding never puts one below the score.
@@ -37,7 +37,9 @@ SLACK = 1.0001
 #: Queries, and distinct terms of them, that are looked up together.
 BLOCK_QUERIES, BLOCK_TERMS = 256, 20_000
 #: Numbers worked on at a time while bounds are computed.
-SLAB = 1 << 23
+SLAB = 1 << 21
+#: Bytes of index rows that a task holds before it passes them on.
+HELD_BYTES = 1 << 23
 INDEX = "n_terms long, terms binary, counts binary, sketch binary"
 
 
@@ -72,14 +74,18 @@ def index_documents(docs: DataFrame, folder: str, key: str = "doc_id", text: str
     """
     def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            rows = []
-            for whole in part["text"]:
+            rows, at, size = [], 0, 0
+            for past, whole in enumerate(part["text"], 1):
                 terms = term_counts(whole)
                 hashes, counts = term_hashes(terms), np.fromiter(terms.values(), dtype=np.uint32, count=len(terms))
                 order = np.argsort(hashes)
                 rows.append((int(counts.sum(dtype=np.int64)), hashes[order].tobytes(), counts[order].tobytes(),
                              max_sketch(hashes, counts).tobytes()))
-            yield pd.concat([part[["key"]], pd.DataFrame(rows, columns=["n_terms", "terms", "counts", "sketch"], index=part.index)], axis=1)
+                size += sum(map(len, rows[-1][1:]))
+                if size >= HELD_BYTES or past == len(part):
+                    found = pd.DataFrame(rows, columns=["n_terms", "terms", "counts", "sketch"], index=part.index[at:past])
+                    yield pd.concat([part[["key"]].iloc[at:past], found], axis=1)
+                    rows, at, size = [], past, 0
 
     rows = docs.select(column(key).alias("key"), column(text).alias("text"))
     indexed = rows.mapInPandas(batches, f"key {rows.schema['key'].dataType.simpleString()}, {INDEX}")
