@@ -23,7 +23,7 @@ from reelscope.llm.frames import column
 from reelscope.operators.ordering import assign_ids
 
 #: Different words that a task counts before it passes its counts on.
-HELD_WORDS = 500_000
+HELD_WORDS = 100_000
 PAIRS = "prefix long, suffix long, role int, number long, n long"
 #: What a word does at a pair: it skips a letter like the one before it, it skips another letter, or it has room for one.
 REPEATED, SKIPPED, ROOM = 0, 1, 2
