@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelscope.operators.bootstrap import partial_correlation_intervals
+from reelscope.operators.moments import forecasts, grouped_moments
 from reelscope.operators.profile import describe, preview
 from reelscope.operators.stats import correlation_matrix, grouped_partial_correlations, partial_correlations
 from reelscope.plans.hypothesis2 import (
@@ -165,6 +167,50 @@ def h3_ols_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
     return ols_diagnostic_frame(review_window_dataset(film_tables(spark, source_dir)), MODELS)
 
 
+FORECAST_SCHEMA = T.StructType([
+    T.StructField("response", T.StringType()), T.StructField("year", T.IntegerType()),
+    T.StructField("n_train", T.LongType()), T.StructField("n_test", T.LongType()),
+    T.StructField("rmse", T.DoubleType()), T.StructField("baseline_rmse", T.DoubleType()),
+])
+
+
+def yearly_forecasts(dataset: DataFrame) -> DataFrame:
+    """How well the regressions, fitted on the films of earlier years, predict each year's films.
+
+    One aggregation gives the moments of each year; those of all earlier
+    years are their sum, so no film is read again for a later fit.
+    """
+    found = grouped_moments(dataset.withColumn("year", F.year("reldate")), MODELS, "year")
+    rows = [(response, *row) for response, years in found.items() for row in forecasts(years)]
+    return dataset.sparkSession.createDataFrame(rows, FORECAST_SCHEMA)
+
+
+def forecast_by_release_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do the regressions predict films that they have not seen?  Errors by release year, on the log scale."""
+    return yearly_forecasts(review_window_dataset(film_tables(spark, source_dir)))
+
+
+INTERVAL_SCHEMA = T.StructType([*PARTIAL_SCHEMA.fields[:-1], T.StructField("low", T.DoubleType()), T.StructField("high", T.DoubleType())])
+
+
+def partial_intervals(dataset: DataFrame, least_rows: int = 10) -> DataFrame:
+    """The budget-adjusted partial correlations with 95% bootstrap intervals, which assume no distribution.
+
+    With fewer than ``least_rows`` complete films there is no interval.
+    """
+    triples = [(x, y, CONTROL) for x, y in PAIRS]
+    data = dataset.select("movie_id", *dict.fromkeys(c for t in triples for c in t)).checkpoint()
+    found = zip(triples, partial_correlations(data, triples), partial_correlation_intervals(data, triples, "movie_id"), strict=True)
+    rows = [(*triple, full.n, full.r, *(interval if interval and full.n >= least_rows and full.r is not None else (None, None)))
+            for triple, full, interval in found]
+    return dataset.sparkSession.createDataFrame(rows, INTERVAL_SCHEMA)
+
+
+def h3_bootstrap_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Budget-adjusted partial correlations of hypothesis 3 with bootstrap confidence intervals."""
+    return partial_intervals(review_window_dataset(film_tables(spark, source_dir)))
+
+
 def sample_counts(d: DataFrame) -> DataFrame:
     """Dataset rows and how many have a critic window mean, a user window mean, or both."""
     critic, user = F.col("criticscore_mean").isNotNull(), F.col("userscore_mean").isNotNull()

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscope.operators.overlap import most_overlapping
 from reelscope.plans.model import film_tables
 
 
@@ -236,3 +237,10 @@ def genre_window_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("films"), F.count("criticscore_mean").alias("films_with_critic_mean"),
         F.avg("criticscore_mean").alias("mean_critic_score"), F.count("userscore_mean").alias("films_with_user_mean"),
         F.avg("userscore_mean").alias("mean_user_score"))
+
+
+def comparable_films_by_audience(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each film, the ten others whose user reviewers overlap most with its own: comparable titles for a release."""
+    reviews = film_tables(spark, source_dir)["user_reviews"].select("url", "reviewer")
+    return most_overlapping(reviews, "url", "reviewer").withColumnRenamed("other", "other_url").select(
+        "url", "rank", "other_url", "shared", "overlap")
