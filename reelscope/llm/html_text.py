@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from reelscope.llm.frames import column, with_results
 
 #: A comment, declaration or instruction, or a tag with its slash, name and attributes.  Unclosed ones reach to the end.
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)(?:>|\Z)""", re.S)
+#: A quote opens a value only after an equals sign; elsewhere it is a character like any other.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|"""
+                    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -47,6 +50,15 @@ CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"
                   "th": {"td", "th"}, "option": {"option"}}
 WHOLE = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose text speaks for the element around them.
+PARAGRAPHS = HEADINGS | {"p", "li", "pre"}
+
+
+class Block(NamedTuple):
+    """A block of text and how many of its characters are in links."""
+
+    text: str
+    linked: int
 
 
 @dataclass
@@ -65,7 +77,7 @@ class Element:
     points: float = 0.0
     size: int = 0
     linked: int = 0
-    children: list[Element | str] = field(default_factory=list)
+    children: list[Element | Block] = field(default_factory=list)
 
 
 def _is_beside(tag: str, attributes: str) -> bool:
@@ -123,6 +135,7 @@ def parse(html: str, ignored: frozenset[str] = frozenset()) -> tuple[Element, Co
     text has each set of other marks, inside ``article`` and ``main`` elements and outside.
     """
     root = here = Element("", None, False)
+    elements, still_open = [root], Counter([""])
     sizes: Counter[tuple[bool, frozenset[str]]] = Counter()
     text: list[str] = []
     in_link, linked = False, 0
@@ -134,8 +147,7 @@ def parse(html: str, ignored: frozenset[str] = frozenset()) -> tuple[Element, Co
             if len(block) > linked:
                 sizes[here.in_whole, here.marks] += len(block) - linked
             if not here.marks:
-                here.children.append(block)
-                score(here, block, min(linked, len(block)))
+                here.children.append(Block(block, min(linked, len(block))))
         text.clear()
         linked = 0
 
@@ -165,34 +177,45 @@ def parse(html: str, ignored: frozenset[str] = frozenset()) -> tuple[Element, Co
             end_block()
             in_link = False
             if closing:
-                open_one = here
-                while open_one.parent and open_one.tag != tag:
-                    open_one = open_one.parent
-                here = open_one.parent or here
+                while still_open[tag]:
+                    still_open[here.tag] -= 1
+                    closed, here = here, here.parent
+                    if closed.tag == tag:
+                        break
             elif tag not in VOID:
                 while here.tag == "p" or here.tag in CLOSED_BY_NEXT.get(tag, ()):
+                    still_open[here.tag] -= 1
                     here = here.parent
                 here = Element(tag, here, here.beside or _is_beside(tag, attributes), here.marks | _marks(tag, attributes) - ignored,
                                here.in_whole or tag in WHOLE)
                 here.parent.children.append(here)
+                elements.append(here)
+                still_open[tag] += 1
                 if tag in WHOLE and not here.beside:
                     sizes[True, here.marks] += 0
     end_block()
+    rate(elements)
     return root, sizes
 
 
-def score(owner: Element, block: str, linked: int) -> None:
-    """Pass the points of a block on: all to the element that holds the paragraph, then half as many per level."""
-    points = (1.0 + block.count(",") + len(block) / 100.0) * (1.0 - linked / len(block))
-    holder = owner.parent if owner.parent and owner.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre") else owner
-    owner.size, owner.linked = owner.size + len(block), owner.linked + linked
-    above = owner.parent
-    while above:
-        above.size, above.linked = above.size + len(block), above.linked + linked
-        above = above.parent
-    while holder and points > 0.01:
-        holder.points += points
-        holder, points = holder.parent, points / 2
+def rate(elements: list[Element]) -> None:
+    """Work out the sizes and points of all elements of a page, each of which comes after the one around it.
+
+    A block gives its points to the element that holds the paragraph; every
+    element passes half of its points on to the one around it.
+    """
+    for element in reversed(elements):
+        for block in element.children:
+            if isinstance(block, Block):
+                size = len(block.text)
+                points = (1.0 + block.text.count(",") + size / 100.0) * (1.0 - block.linked / size)
+                holder = element.parent if element.parent and element.tag in PARAGRAPHS else element
+                holder.points += points
+                element.size, element.linked = element.size + size, element.linked + block.linked
+        if element.parent:
+            above = element.parent
+            above.points += element.points / 2
+            above.size, above.linked = above.size + element.size, above.linked + element.linked
 
 
 def _elements(top: Element) -> Iterator[Element]:
@@ -204,11 +227,11 @@ def _elements(top: Element) -> Iterator[Element]:
 
 
 def _blocks(top: Element) -> Iterator[str]:
-    waiting: list[Element | str] = [top]
+    waiting: list[Element | Block] = [top]
     while waiting:
         part = waiting.pop()
-        if isinstance(part, str):
-            yield part
+        if isinstance(part, Block):
+            yield part.text
         elif not part.beside:
             waiting.extend(reversed(part.children))
 
@@ -217,9 +240,10 @@ def _gathered(root: Element, best: Element, points: float, rated: list[tuple[flo
     """The blocks of an article that may be spread over several elements.
 
     It reaches up to the element that holds the best one and all others with a
-    fifth of its points.  Of the parts in there stay those with that many
-    points, those with long text and few links, and headings and paragraphs
-    that are not mostly links; of the rest of the page, its main headings.
+    fifth of its points.  If there are such others, everything in there stays
+    that is not mostly links.  Else, of what lies beside the best element,
+    long texts with few links, headings and paragraphs stay.  Of the rest of
+    the page, its main headings do.
     """
     line = [best]
     while line[-1].parent:
@@ -227,7 +251,7 @@ def _gathered(root: Element, best: Element, points: float, rated: list[tuple[flo
     above = {id(element): at for at, element in enumerate(line)}
     # Where the branch of each other element leaves the line from the best one up to the root.
     leaves, strong = dict(above), {id(element) for rate, element in rated if rate >= 0.2 * points}
-    reach = 1
+    reach, several = 1, False
     for _, element in rated:
         if id(element) in strong and id(element) not in leaves:
             branch = []
@@ -235,23 +259,23 @@ def _gathered(root: Element, best: Element, points: float, rated: list[tuple[flo
                 branch.append(id(element))
                 element = element.parent
             leaves.update(dict.fromkeys(branch, leaves[id(element)]))
-            reach = max(reach, leaves[id(element)])
-    waiting: list[tuple[Element | str, bool]] = [(root, False)]
+            reach, several = max(reach, leaves[id(element)]), several or leaves[id(element)] > 0
+    waiting: list[tuple[Element | Block, bool]] = [(root, False)]
     while waiting:
         part, within = waiting.pop()
-        if isinstance(part, str):
-            if within and len(part) > 80:
-                yield part
+        if isinstance(part, Block):
+            if within and (several or len(part.text) > 80) and 2 * part.linked < len(part.text):
+                yield part.text
         elif part.beside or not part.size:
             continue
         elif part is best or part.tag == "h1" and 2 * part.linked < part.size or within and id(part) not in above and (
                 id(part) in strong or part.size > 80 and part.linked < 0.25 * part.size
-                or part.tag in ("p", *HEADINGS) and 2 * part.linked < part.size):
+                or (several or part.tag in ("p", *HEADINGS)) and 2 * part.linked < part.size):
             yield from _blocks(part)
         elif id(part) in above:
             waiting.extend((c, above[id(part)] <= reach) for c in reversed(part.children))
         else:
-            waiting.extend((c, within) for c in reversed(part.children) if isinstance(c, Element))
+            waiting.extend((c, within) for c in reversed(part.children))
 
 
 def main_text(html: str | None) -> str:
