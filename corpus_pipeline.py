@@ -19,19 +19,24 @@ from reelscope.session import shared_folder
 
 #: A number of its own for every document, written with the first stage's result.
 ROW = "document_row"
+#: How likely a document's language must be.  From one half on, it is likelier than all others together.
+LEAST_CERTAINTY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without any letter go.
+    """Documents in a language that can be told, with ``lang`` filled in where it was missing.
 
-    If no document names its language, none can be told and all with a letter stay.
+    Those without any letter go, and so do those of which no language is as
+    likely as :data:`LEAST_CERTAINTY`.  If no document names its language,
+    none can be told and all with a letter stay.
     """
     model = language_id.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).withColumn(ROW, F.monotonically_increasing_id())
     judged = language_id.identify_language(spark, docs.withColumn("_kept", F.struct(*docs.columns)), model)
-    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("_kept.*").withColumn(
-        ROW, F.monotonically_increasing_id())
+    told = judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
+    return told.select("_kept.*", "lang_pred").withColumns(
+        {"lang": F.coalesce("lang", "lang_pred"), ROW: F.monotonically_increasing_id()}).select(*docs.columns, ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +59,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The byte-level BPE tokens of every document, with a digest of what they decode to."""
+    """The byte-level BPE tokens of every document, with its language and a digest of what they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return byte_bpe.token_digests(spark, docs, ranks, with_ids=True).select(
-        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
+        "doc_id", "lang", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids")
 
 
 STAGES = [
