@@ -8,7 +8,6 @@ scores into calibrated probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ BITS = 16
 LONGEST_GRAM = 3
 #: Term frequencies are given per hundred n-grams, which suits the learning rate.
 PER = 100.0
-LETTER = re.compile(r"[^\W\d_]")
 #: Code points hashed at a time, so that a very long text needs little memory.
 SLICE = 1 << 20
 TEMPERATURES = np.geomspace(0.05, 20.0, 61)
@@ -130,7 +128,7 @@ def predict(model: LanguageModel, text: str | None) -> tuple[str, float]:
     every text if the model knows no language.  Ties go to the language that
     comes first in the alphabet.
     """
-    if text is None or not model.languages or not LETTER.search(text):
+    if text is None or not model.languages or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     chances = softmax(_logits(model, text) / model.temperature)
     best = int(np.argmax(chances))
