@@ -197,24 +197,41 @@ def _next_id(existing: DataFrame | None, id_col: str) -> int:
     return (existing.agg(F.max(id_col)).first()[0] or 0) + 1
 
 
-def load_user_reviews(reviews: DataFrame, movie: DataFrame,
-                      existing: DataFrame | None = None) -> DataFrame:
-    """User reviews, one per (film, reviewer, day), linked to films by url.
+USER_REVIEW_KEY = ("url", "reviewer", "datep")
+EXPERT_REVIEW_KEY = ("url", "reviewer_normalized", "date")
+
+
+def linked_user_reviews(reviews: DataFrame, movie: DataFrame) -> DataFrame:
+    """User reviews of known films, one per (film, reviewer, day), without ids.
 
     Of rows sharing a key the first to arrive is kept, as an insert that
     skips existing keys would keep it; the choice is an aggregation that
-    combines map-side before the join.  Keys already in ``existing`` keep
-    their stored row; new rows get ids after the current largest, in key
-    order.
+    combines map-side before the join.
     """
-    deduped = first_per_key(user_review_candidates(reviews), ["url", "reviewer", "datep"],
-                            list(ARRIVAL)).drop(*ARRIVAL)
-    linked = deduped.join(movie.select("movie_id", "url"), on="url", how="inner")
+    deduped = first_per_key(user_review_candidates(reviews), USER_REVIEW_KEY, list(ARRIVAL)).drop(*ARRIVAL)
+    return deduped.join(movie.select("movie_id", "url"), on="url", how="inner")
+
+
+def _numbered(linked: DataFrame, existing: DataFrame | None, keys: tuple[str, ...], id_col: str) -> DataFrame:
+    """Rows whose key is not in ``existing``, with ids after its largest, in key order."""
     if existing is not None:
-        linked = linked.join(existing.select("url", "reviewer", "datep"),
-                             on=["url", "reviewer", "datep"], how="left_anti")
-    added = assign_ids(linked, ["url", "reviewer", "datep"], "review_id",
-                       start=_next_id(existing, "review_id")).select(*USER_REVIEW_COLUMNS)
+        linked = linked.join(existing.select(*keys), on=list(keys), how="left_anti")
+    return assign_ids(linked, keys, id_col, start=_next_id(existing, id_col))
+
+
+def new_user_reviews(reviews: DataFrame, movie: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The user reviews that a load adds to the ``existing`` ones."""
+    return _numbered(linked_user_reviews(reviews, movie), existing, USER_REVIEW_KEY, "review_id").select(*USER_REVIEW_COLUMNS)
+
+
+def load_user_reviews(reviews: DataFrame, movie: DataFrame,
+                      existing: DataFrame | None = None) -> DataFrame:
+    """User reviews, one per (film, reviewer, day), linked to films by url.
+
+    Keys already in ``existing`` keep their stored row; new rows get ids
+    after the current largest, in key order.
+    """
+    added = new_user_reviews(reviews, movie, existing)
     return added if existing is None else existing.select(*USER_REVIEW_COLUMNS).unionByName(added)
 
 
@@ -228,19 +245,18 @@ def expert_review_candidates(reviews: DataFrame) -> DataFrame:
             .where(F.col("date").isNotNull()))
 
 
+def new_expert_reviews(reviews: DataFrame, movie: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The critic reviews that a load adds to the ``existing`` ones; of rows sharing a key the first to arrive is kept whole."""
+    deduped = first_per_key(expert_review_candidates(reviews), EXPERT_REVIEW_KEY, list(ARRIVAL)).drop(*ARRIVAL)
+    linked = deduped.join(movie.select("movie_id", "url"), on="url", how="inner")
+    return _numbered(linked, existing, EXPERT_REVIEW_KEY, "expert_review_id").select(*EXPERT_REVIEW_COLUMNS)
+
+
 def load_expert_reviews(reviews: DataFrame, movie: DataFrame,
                         existing: DataFrame | None = None) -> DataFrame:
     """Critic reviews, one whole row per (film, normalised reviewer, date).
 
-    Among rows sharing a key the first to arrive is kept whole.  Keys
-    already in ``existing`` keep their stored row.
+    Keys already in ``existing`` keep their stored row.
     """
-    deduped = first_per_key(expert_review_candidates(reviews),
-                            ["url", "reviewer_normalized", "date"], list(ARRIVAL)).drop(*ARRIVAL)
-    linked = deduped.join(movie.select("movie_id", "url"), on="url", how="inner")
-    if existing is not None:
-        linked = linked.join(existing.select("url", "reviewer_normalized", "date"),
-                             on=["url", "reviewer_normalized", "date"], how="left_anti")
-    added = assign_ids(linked, ["url", "reviewer_normalized", "date"], "expert_review_id",
-                       start=_next_id(existing, "expert_review_id")).select(*EXPERT_REVIEW_COLUMNS)
+    added = new_expert_reviews(reviews, movie, existing)
     return added if existing is None else existing.select(*EXPERT_REVIEW_COLUMNS).unionByName(added)

@@ -26,6 +26,7 @@ from reelscope.operators.quality import (
 from reelscope.plans import loading
 from reelscope.session import shared_folder
 from reelscope.sources import staging
+from reelscope.sources.appended import AppendedTable
 from reelscope.sources.store import SnapshotStore, fingerprint
 
 MODEL_TABLES = ("movie", "performance", "distribution", "user_reviews", "expert_reviews")
@@ -138,6 +139,12 @@ def build_model(spark: SparkSession, source_dir: str, root: str | None = None,
     return written
 
 
+REVIEW_TABLES = {
+    "user_reviews": (staging.USER_REVIEWS, loading.new_user_reviews, loading.USER_REVIEW_KEY),
+    "expert_reviews": (staging.EXPERT_REVIEWS, loading.new_expert_reviews, loading.EXPERT_REVIEW_KEY),
+}
+
+
 def load_into(spark: SparkSession, exports: dict[str, DataFrame], name: str,
               root: str | None = None) -> dict[str, DataFrame]:
     """Load exports into the film tables kept under ``name``; return the tables.
@@ -145,17 +152,29 @@ def load_into(spark: SparkSession, exports: dict[str, DataFrame], name: str,
     ``exports`` holds the four staging exports by name.  The first load makes
     the tables.  A later one updates and adds films by url, and adds sales of
     films that had none and reviews whose key is not stored; every stored id,
-    sales row and review stays.  Readers get all five new tables or, if a
-    check fails, the earlier ones.  One load at a time may run per name.
+    sales row and review stays.  Of the reviews, only new ones are written:
+    each load adds a part to their tables.  Readers get all five new tables
+    or, if a check fails, the earlier ones.  One load at a time may run per
+    name.
     """
     store = SnapshotStore(spark, root or model_root(spark))
     key = fingerprint("tables by name", name)
-    stored = {table: spark.read.parquet(path) for table, (path, _) in (store.published(key) or {}).items()}
+    version = store.published(key) or {}
+    stored = {table: spark.read.parquet(path) for table, (path, _) in version.items() if "/" not in table}
     run_id = store.new_run()
     written, tables = {}, {}
     for table, build in _builders(exports, stored).items():
-        written[table] = store.write_step(key, run_id, table, build(tables))
-        tables[table] = spark.read.parquet(written[table][0])
+        if table not in REVIEW_TABLES:
+            written[table] = store.write_step(key, run_id, table, build(tables))
+            tables[table] = spark.read.parquet(written[table][0])
+    for table, (export, added, keys) in REVIEW_TABLES.items():
+        parts = {part: place for part, place in version.items() if part.startswith(f"{table}/")}
+        kept = (AppendedTable(spark, next(iter(parts.values()))[0], keys) if parts
+                else AppendedTable.create(spark, f"{store.root}/tables/{table}", keys))
+        earlier = kept.read([part.partition("/")[2] for part in parts]) if parts else None
+        part, rows = kept.append(added(exports[export], tables["movie"], earlier))
+        written |= parts | {f"{table}/{part}": (kept.location, rows)}
+        tables[table] = kept.read([p.partition("/")[2] for p in written if p.startswith(f"{table}/")])
     require_no_violations(model_checks(tables))
     store.publish(key, run_id, written)
     return tables
