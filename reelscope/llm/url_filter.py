@@ -34,7 +34,8 @@ class RuleTable:
     """Rules in the order of their digests, as bytes that tasks can map into memory.
 
     ``offsets`` leads to the text of each rule in ``texts``; ``allowed`` says
-    which rules allow.  ``path_sizes`` has the lengths of the rules' paths.
+    which rules allow.  ``path_sizes`` has the lengths of the rules' paths, and
+    ``host_labels`` the numbers of labels in their hosts.
     """
 
     digests: bytes
@@ -42,6 +43,7 @@ class RuleTable:
     texts: bytes
     allowed: bytes
     path_sizes: tuple[int, ...]
+    host_labels: tuple[int, ...]
 
 
 def rule_table(rules: Sequence[tuple[str, str]]) -> RuleTable:
@@ -58,7 +60,8 @@ def rule_table(rules: Sequence[tuple[str, str]]) -> RuleTable:
     return RuleTable(
         np.array([d for d, _, _ in texts], dtype="<u8").tobytes(),
         np.cumsum([0] + [len(text) for _, text, _ in texts], dtype="<i8").tobytes(), packed,
-        bytes(allowed for _, _, allowed in texts), tuple(sorted({len(rule) - rule.find("/") for rule in verdicts})))
+        bytes(allowed for _, _, allowed in texts), tuple(sorted({len(rule) - rule.find("/") for rule in verdicts})),
+        tuple(sorted({rule.partition("/")[0].count(".") + 1 for rule in verdicts})))
 
 
 class MappedRules:
@@ -67,7 +70,7 @@ class MappedRules:
     def __init__(self, table: RuleTable):
         self.digests, self.offsets = _mapped(table.digests, "<u8"), _mapped(table.offsets, "<i8")
         self.texts, self.allowed = _mapped(table.texts, "u1"), _mapped(table.allowed, "u1")
-        self.path_sizes = table.path_sizes
+        self.path_sizes, self.host_labels = table.path_sizes, table.host_labels
 
     def find(self, wanted: list[bytes]) -> np.ndarray:
         """The place of each wanted rule, or -1."""
@@ -90,10 +93,10 @@ def _mapped(content: bytes, kind: str) -> np.ndarray:
         return np.memmap(file, dtype=kind, mode="r")
 
 
-def _candidates(host: str, path: str, path_sizes: tuple[int, ...]) -> list[bytes]:
+def _candidates(host: str, path: str, path_sizes: tuple[int, ...], host_labels: tuple[int, ...]) -> list[bytes]:
     """Rules that would fit a host and path, the longest first, of equals that with the longer host."""
     labels = host.split(".")
-    hosts = [".".join(labels[at:]) for at in range(len(labels))] if host else []
+    hosts = [".".join(labels[-n:]) for n in host_labels if n <= len(labels)] if host else []
     sizes = [n for n in path_sizes if n <= len(path)]
     return [(h + path[:n]).encode("utf-8") for _, _, h, n in sorted(
         ((len(h) + n, len(h), h, n) for h in hosts for n in sizes), reverse=True)]
@@ -101,7 +104,7 @@ def _candidates(host: str, path: str, path_sizes: tuple[int, ...]) -> list[bytes
 
 def judge(rules: MappedRules, hosts: list[str], paths: list[str]) -> pd.DataFrame:
     """The longest fitting rule of each host and path, or null, and the verdict."""
-    listed = [_candidates(h, p, rules.path_sizes) for h, p in zip(hosts, paths, strict=True)]
+    listed = [_candidates(h, p, rules.path_sizes, rules.host_labels) for h, p in zip(hosts, paths, strict=True)]
     wanted = [c for own in listed for c in own]
     found = rules.find(wanted)
     owner = np.repeat(np.arange(len(listed)), [len(own) for own in listed])
