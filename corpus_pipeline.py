@@ -19,24 +19,23 @@ from reelscope.session import shared_folder
 
 #: A number of its own for every document, written with the first stage's result.
 ROW = "document_row"
-#: How likely a document's language must be.  From one half on, it is likelier than all others together.
+#: How likely a language must be to be filled in.  From one half on, it is likelier than all others together.
 LEAST_CERTAINTY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told, with ``lang`` filled in where it was missing.
+    """Documents with any letter, with ``lang`` filled in where it was missing.
 
-    Those without any letter go, and so do those of which no language is as
-    likely as :data:`LEAST_CERTAINTY`.  If no document names its language,
-    none can be told and all with a letter stay.
+    It stays missing where no language is as likely as :data:`LEAST_CERTAINTY`.
+    If no document names its language, none can be told.
     """
     model = language_id.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).withColumn(ROW, F.monotonically_increasing_id())
     judged = language_id.identify_language(spark, docs.withColumn("_kept", F.struct(*docs.columns)), model)
-    told = judged.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_CERTAINTY))
-    return told.select("_kept.*", "lang_pred").withColumns(
-        {"lang": F.coalesce("lang", "lang_pred"), ROW: F.monotonically_increasing_id()}).select(*docs.columns, ROW)
+    told = F.when(F.col("score") >= LEAST_CERTAINTY, F.col("lang_pred")).alias("_told")
+    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select("_kept.*", told).withColumns(
+        {"lang": F.coalesce("lang", "_told"), ROW: F.monotonically_increasing_id()}).select(*docs.columns, ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
