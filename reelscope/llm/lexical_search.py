@@ -188,7 +188,8 @@ def _best_of_task(parts: Iterator[pd.DataFrame], block: QueryBlock, documents: i
                 worst = kept[-1][0] if len(kept) == most else 0
                 at, step = at + step, 2 * step
     rows = [(query, key, score) for query, kept in enumerate(best) for score, key in kept]
-    yield pd.DataFrame(rows, columns=["query", "key", "score"])
+    if rows:
+        yield pd.DataFrame(rows, columns=["query", "key", "score"])
 
 
 def search(index: DataFrame, queries: DataFrame, most: int = 50, key: str = "doc_id", item: str = "item_id",

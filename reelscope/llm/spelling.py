@@ -46,7 +46,8 @@ def count_words(docs: DataFrame, text: str = "text", shortest: int = 7, least: i
                 if len(held) >= HELD_WORDS:
                     yield pd.DataFrame({"word": list(held), "n": list(held.values())})
                     held.clear()
-        yield pd.DataFrame({"word": list(held), "n": list(held.values())})
+        if held:
+            yield pd.DataFrame({"word": list(held), "n": list(held.values())})
 
     found = docs.select(column(text).alias("text")).mapInPandas(counted, "word string, n long")
     return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)

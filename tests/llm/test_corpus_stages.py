@@ -40,12 +40,14 @@ def _labelled(draw, count):
 def test_predicted_languages_decide(spark):
     draw = random.Random(1)
     # Texts of one kind under five names: whichever is predicted, the others together are likelier.
-    unclear = [(" ".join("".join(draw.choices("yzéàü", k=5)) for _ in range(30)), f"x{i % 5}") for i in range(500)]
+    unclear = [(" ".join("".join(draw.choices("yzéàü", k=5)) for _ in range(30)), f"x{i % 5}" if i < 500 else None) for i in range(540)]
     rows = [*_labelled(draw, 150), ("bad cab fade", None), ("sport rust spot", None), ("\u00bd \u2167", None), *unclear]
     docs = spark.createDataFrame([(i, text, lang, "web", 0) for i, (text, lang) in enumerate(rows)], DOCUMENT)
     kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
-    assert {i: lang for i, lang in kept.items() if i < 453} == {i: lang for i, (_, lang) in enumerate(rows[:450])} | {450: "aa", 451: "bb"}
-    assert len(kept) < 452 + 50
+    assert {i: lang for i, lang in kept.items() if i < len(rows) - 40} == {
+        i: lang for i, (_, lang) in enumerate(rows[:-40]) if i != 452} | {450: "aa", 451: "bb"}
+    assert set(range(len(rows) - 40, len(rows))) <= kept.keys()
+    assert [kept[i] for i in range(len(rows) - 40, len(rows))].count(None) > 30
 
 
 def test_all_stages_together(spark, tmp_path):

@@ -48,7 +48,8 @@ def test_search_ranks_as_a_full_comparison(spark, tmp_path, monkeypatch):
     texts += texts[:60] + [None, "", "!?", "KALO kalo-Kalo", "lo " * 400, " ".join(vocabulary * 3)]
     docs = list(enumerate(texts))
     queries = [(i, " ".join(draw.choices(vocabulary, k=12))) for i in range(20)] + [(90, None), (91, "unheard"), (92, "lo kalo")]
-    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as score", "'x' as terms").repartition(5)
+    frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as score", "'x' as terms").repartition(5).unionByName(
+        spark.createDataFrame([], "doc_id long, text string, score int, terms string"))
     index = lexical_search.index_documents(frame, str(tmp_path / "index"))
     monkeypatch.setattr(lexical_search, "BLOCK_QUERIES", 9)
     found = defaultdict(list)
@@ -96,7 +97,7 @@ def test_spelling_variants_equal_all_comparisons(spark):
     def root(word):
         return root(form[word]) if word in form else word
 
-    frame = spark.createDataFrame([(t, 1, "x") for t in texts], "text string, n int, word string").repartition(3)
+    frame = spark.createDataFrame([(t, 1, "x") for t in texts], "text string, n int, word string").repartition(40)
     found = {r["word"]: tuple(r)[1:] for r in spelling.spelling_variants(frame).collect()}
     assert found == {w: (form.get(w), root(w), n, len(near[w]), counts.get(form.get(w))) for w, n in counts.items()}
     assert any(form.get(v) for v in form.values())
