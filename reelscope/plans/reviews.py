@@ -152,28 +152,23 @@ def approx_user_score_quartiles(spark: SparkSession, source_dir: str) -> DataFra
                     F.col("_q")[1].cast("int").alias("q50"), F.col("_q")[2].cast("int").alias("q75")))
 
 
-REVIEWER_BUCKETS = 32
-
-
 def reviewer_overlap(user_reviews: DataFrame, movie: DataFrame, release: tuple[int, int] = (7, 3),
                      sustaining: tuple[int, int] = (3, 28)) -> DataFrame:
     """Per film, user reviewers active around release, in the sustaining weeks, and in both.
 
     The release window runs from ``release[0]`` days before to ``release[1]``
     days after release, both included; the sustaining window from after day
-    ``sustaining[0]`` to day ``sustaining[1]``.  A film's reviewers are dealt
-    over ``REVIEWER_BUCKETS`` buckets that are joined and grouped apart, so
-    that a film with a large share of all reviews is not one task's work.
+    ``sustaining[0]`` to day ``sustaining[1]``.  Reviews are grouped by url and
+    reviewer, not by the id that joins them to their film, so Spark deals a
+    much reviewed film's reviewers over all tasks and may split its part of
+    the join.
     """
-    films = movie.select("movie_id", "url", "reldate",
-                         F.explode(F.sequence(F.lit(0), F.lit(REVIEWER_BUCKETS - 1))).alias("_bucket"))
-    bucket = F.pmod(F.xxhash64("reviewer"), F.lit(REVIEWER_BUCKETS)).cast("int").alias("_bucket")
-    dated = user_reviews.select("movie_id", "reviewer", "datep", bucket).join(
-        films, on=["movie_id", "_bucket"], how="inner")
+    dated = user_reviews.select("movie_id", "reviewer", "datep").join(
+        movie.select("movie_id", "url", "reldate"), on="movie_id", how="inner")
     offset = F.datediff("datep", "reldate")
     in_release = (offset >= -release[0]) & (offset <= release[1])
     in_sustaining = (offset > sustaining[0]) & (offset <= sustaining[1])
-    per_reviewer = dated.groupBy("movie_id", "_bucket", "url", "reviewer").agg(
+    per_reviewer = dated.where(in_release | in_sustaining).groupBy("url", "reviewer").agg(
         F.max(in_release.cast("int")).alias("_r"), F.max(in_sustaining.cast("int")).alias("_s"))
     per_film = per_reviewer.groupBy("url").agg(
         F.sum("_r").cast("long").alias("release_reviewers"),

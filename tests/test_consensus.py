@@ -47,6 +47,19 @@ def test_sustaining_audience_partials_match_numpy_residuals(spark, small_dir):
         assert got[y]["r"] == pytest.approx(float(np.corrcoef(rx, ry)[0, 1]), abs=1e-9)
 
 
+def test_overlap_joins_each_film_once(spark, capsys):
+    from datetime import date, timedelta
+
+    day = date(2020, 3, 1)
+    movie = spark.createDataFrame([(1, "m/1", day), (2, "m/2", day)], "movie_id long, url string, reldate date")
+    rows = [(1, "a", 0), (1, "a", 9), (1, "b", 3), (1, "b", 4), (1, "c", 28), (1, "d", -7), (1, "e", -8), (2, "a", 29)]
+    users = spark.createDataFrame([(m, r, day + timedelta(n)) for m, r, n in rows], "movie_id long, reviewer string, datep date")
+    overlap = reviews.reviewer_overlap(users, movie)
+    assert [tuple(r) for r in overlap.collect()] == [("m/1", 3, 3, 2)]
+    overlap.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_opening_competition_partials_match_numpy(spark, small_dir):
     from reelscope.plans import hypothesis1
 
