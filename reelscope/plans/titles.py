@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscope.session import shared_folder, shuffle_partitions
+
 #: Characters that may be inserted, deleted or replaced.
 MOST_ERRORS = 2
 
@@ -13,38 +15,49 @@ def _plain(title: str) -> Column:
     return F.lower(F.trim(title))
 
 
-def _piece(text: Column, length: Column, number: Column) -> tuple[Column, Column]:
-    """Where a piece of a text of a given length starts, from 0, and how long it is.
+def _shortened(text: Column) -> Column:
+    """The texts left of a text when up to :data:`MOST_ERRORS` of its characters are taken out, each once."""
+    def without_one(t: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(t)), lambda i: F.concat(
+            F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))
+
+    left = last = F.array(text)
+    for _ in range(MOST_ERRORS):
+        last = F.array_distinct(F.flatten(F.transform(last, without_one)))
+        left = F.array_union(left, last)
+    return left
+
+
+def similar_titles(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs of ``wanted`` and ``known`` titles that are worth comparing, each once.
 
-    There is one piece more than errors, so at least one is spelt right.
+    Two titles with few differences become equal when as many characters are
+    taken out of each, so titles are paired that share such a rest; a long
+    word that many titles have in common does not pair them.  Rests are
+    compared by their hashes, and numbers stand for the titles until pairs
+    are found, which keeps the shuffled rows small.
     """
-    start = F.floor(length * number / (MOST_ERRORS + 1))
-    return start, F.floor(length * (number + 1) / (MOST_ERRORS + 1)) - start
+    shared_folder(wanted.sparkSession)
+    parts = shuffle_partitions(wanted.sparkSession)
+
+    def numbered(titles: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        kept = titles.select(name).repartition(parts, name).withColumn(f"{name}_id", F.monotonically_increasing_id()).checkpoint()
+        rests = F.explode(F.transform(_shortened(F.col(name)), lambda rest: F.xxhash64(rest)))
+        return kept, kept.select(f"{name}_id", rests.alias("rest"))
+
+    (wanted, probes), (known, held) = numbered(wanted, "wanted"), numbered(known, "known")
+    # A title has some hundred rests, so neither side is small enough to send to every task.
+    pairs = probes.join(held.hint("merge"), on="rest").select("wanted_id", "known_id").distinct()
+    return pairs.join(wanted, on="wanted_id").join(known, on="known_id").select("wanted", "known")
 
 
 def near_titles(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """``wanted``, ``known`` and ``distance`` for all pairs of titles with at most :data:`MOST_ERRORS` differences.
 
-    Both frames have distinct titles in a column of their name.  Known titles
-    are cut into pieces, of which a wanted one within the distance holds one
-    unchanged, moved by no more places than there are errors; only titles
-    that share such a piece are compared.
+    Both frames have distinct titles in a column of their name.
     """
-    pieces = F.sequence(F.lit(0), F.lit(MOST_ERRORS))
-    shifts = F.sequence(F.lit(-MOST_ERRORS), F.lit(MOST_ERRORS))
-
-    def key(text: Column, length: Column, number: Column, shift: Column) -> Column:
-        start, size = _piece(text, length, number)
-        found = F.when(start + shift >= 0, F.substring(text, (start + shift + 1).cast("int"), size.cast("int")))
-        return F.struct(length.cast("int").alias("length"), number.alias("number"), found.alias("piece"))
-
-    held = known.select("known", F.explode(F.transform(pieces, lambda n: key(F.col("known"), F.length("known"), n, F.lit(0)))).alias("key"))
-    # A known title may be longer or shorter by as many characters as there are errors.
-    length = F.length("wanted")
-    probes = wanted.select("wanted", F.explode(shifts).alias("longer")).select("wanted", F.explode(F.flatten(F.transform(
-        pieces, lambda n: F.transform(shifts, lambda s: key(F.col("wanted"), length + F.col("longer"), n, s))))).alias("key")).distinct()
-    pairs = probes.join(held, on="key").select("wanted", "known").distinct()
-    return pairs.withColumn("distance", F.levenshtein("wanted", "known", MOST_ERRORS)).where(F.col("distance") >= 0)
+    return similar_titles(wanted, known).withColumn(
+        "distance", F.levenshtein("wanted", "known", MOST_ERRORS)).where(F.col("distance") >= 0)
 
 
 def match_titles(rows: DataFrame, movie: DataFrame, title: str, date: str) -> DataFrame:
@@ -58,7 +71,7 @@ def match_titles(rows: DataFrame, movie: DataFrame, title: str, date: str) -> Da
     wanted = rows.select(_plain(title).alias("wanted")).where("wanted IS NOT NULL").distinct()
     films = movie.select(_plain("title").alias("known"), "url", "reldate")
     near = near_titles(wanted, films.select("known").distinct())
-    nearest = near.join(near.groupBy("wanted").agg(F.min("distance").alias("distance")), on=["wanted", "distance"])
+    nearest = near.withColumn("least", F.min("distance").over(Window.partitionBy("wanted"))).where("distance = least").drop("least")
     candidates = rows.select(F.col(title).alias("_title"), F.col(date).alias("_date"), _plain(title).alias("wanted")).join(
         nearest, on="wanted").join(films, on="known")
     by_gap = candidates.groupBy("_title", "_date", "distance", F.abs(F.datediff("reldate", "_date")).alias("gap")).agg(

@@ -10,7 +10,7 @@ import pytest
 
 from reelscope.operators.band import band_join
 from reelscope.plans import review_windows
-from reelscope.plans.titles import match_titles, near_titles
+from reelscope.plans.titles import match_titles, near_titles, similar_titles
 
 FIRST = date(2019, 12, 20)
 
@@ -30,6 +30,15 @@ def test_band_join_equals_a_full_comparison(spark, bucket_days):
     assert {(r["id"], r["band"]) for r in joined} == expected
 
 
+def test_intervals_repeated_for_their_buckets_are_not_broadcast(spark, capsys):
+    points = spark.createDataFrame([("a", FIRST)], "film string, day date")
+    bands = spark.createDataFrame([("a", FIRST, FIRST + timedelta(900))], "film string, start date, end date")
+    joined = band_join(points, bands, ["film"], "day", "start", "end")
+    joined.explain()
+    assert joined.count() == 1
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_window_profile_equals_plain_counts(spark):
     draw = random.Random(2)
     movie = spark.createDataFrame([(1, "m/1", FIRST), (2, "m/2", FIRST + timedelta(9))], "movie_id int, url string, reldate date")
@@ -71,6 +80,13 @@ def test_near_titles_equal_all_comparisons(spark):
     assert {(r["wanted"], r["known"]): r["distance"] for r in rows} == expected
 
 
+def test_a_common_word_does_not_pair_titles(spark):
+    names = [f"{a}{b}{c}{a} Rising" for a, b, c in ("bak", "def", "gih", "joz", "lum", "nyp", "qer", "suv")]
+    titles = spark.createDataFrame([(n,) for n in names], "known string")
+    rows = similar_titles(titles.withColumnRenamed("known", "wanted"), titles).collect()
+    assert sorted(map(tuple, rows)) == sorted((n, n) for n in names)
+
+
 def test_the_nearest_title_and_release_decide(spark):
     day = date(2020, 3, 1)
     movie = spark.createDataFrame([
