@@ -162,13 +162,15 @@ def loaded_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop("epoch")
 
 
-def stream_reader(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
+def stream_reader(spark: SparkSession, folder: str, schema, files_per_batch: int = 1, *, by_path: bool = False) -> DataFrame:
     """A file stream over Parquet files arriving in ``folder``, oldest first.
 
     Each row carries its arrival order: the file's modification time and
-    path (as one sortable text) and its row number in the file.
+    path (as one sortable text) and its row number in the file.  With
+    ``by_path`` the path alone orders the files, for exports whose files are
+    written side by side and named in order.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    arrived = F.format_string("%020d|%s", F.unix_micros(F.col("_metadata.file_modification_time")),
-                              F.col("_metadata.file_path"))
+    path = F.col("_metadata.file_path")
+    arrived = path if by_path else F.format_string("%020d|%s", F.unix_micros(F.col("_metadata.file_modification_time")), path)
     return stream.select("*", arrived.alias(ARRIVAL[0]), F.col("_metadata.row_index").alias(ARRIVAL[1]))
