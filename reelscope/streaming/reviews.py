@@ -5,6 +5,9 @@ stream-static join to the film table, and one row per natural key, the
 first to arrive.  Arrival order is the file's modification time, its path
 and the row number, the order in which the file source delivers files.
 
+Every micro-batch joins the film table by a shuffle: sent to every task, the
+table would pass through the driver once per micro-batch.
+
 De-duplication is a streaming aggregation in Spark's state store: per key
 it keeps the earliest arrival (with that row's values) and the latest
 arrival.  Each micro-batch emits the keys it touched; a key is new when its
@@ -55,7 +58,7 @@ REVIEW_KEYS = {"user": ["url", "reviewer", "datep"], "critic": ["url", "reviewer
 
 def review_rows(stream: DataFrame, movie: DataFrame, kind: str) -> DataFrame:
     """Qualifying, typed review rows of ``kind`` linked to their films."""
-    films = movie.select("movie_id", "url")
+    films = movie.select("movie_id", "url").hint("merge")
     candidates = loading.user_review_candidates if kind == "user" else loading.expert_review_candidates
     return candidates(stream).join(films, on="url", how="inner")
 
@@ -93,7 +96,7 @@ def start_expert_review_load(stream: DataFrame, movie: DataFrame, target: str, c
 
 def _window_increment(batch: DataFrame, movie: DataFrame, kind: str) -> DataFrame:
     """Per-film score sums and counts of one batch of new reviews inside the window."""
-    films = movie.select("movie_id", "reldate")
+    films = movie.select("movie_id", "reldate").hint("merge")
     if kind == "user":
         day, lo, hi, include_lo = "datep", 3, 28, False
     else:
