@@ -42,7 +42,11 @@ DATASET_COLUMNS = (
 
 
 def measures(tables: dict[str, DataFrame]) -> DataFrame:
-    """Films with five positive opening and run measures, before review scores."""
+    """Films with five positive opening and run measures, before review scores.
+
+    These tables grow with the films, so they are joined by a shuffle: sent to
+    every task, each of them would pass through the driver.
+    """
     dist = tables["distribution"].where(
         F.col("theatre_count").isNotNull() & F.col("opening_weekend_revenue").isNotNull()
     ).select("movie_id", "theatre_count", "opening_weekend_revenue", "avg_run_per_theatre")
@@ -51,7 +55,8 @@ def measures(tables: dict[str, DataFrame]) -> DataFrame:
         & F.col("opening_weekend_revenue").isNotNull()
     ).select("movie_id", "production_budget", "worldwide_box_office")
     films = tables["movie"].select("movie_id", "url", "title", "reldate")
-    joined = films.join(dist, on="movie_id", how="inner").join(perf, on="movie_id", how="inner")
+    joined = films.join(dist.hint("merge"), on="movie_id", how="inner").join(
+        perf.hint("merge"), on="movie_id", how="inner")
     positive = [F.col(c) > 0 for c in ("theatre_count", "opening_weekend_revenue", "production_budget",
                                        "avg_run_per_theatre", "worldwide_box_office")]
     cond = positive[0]
@@ -79,7 +84,8 @@ def review_window_dataset(tables: dict[str, DataFrame], critic: tuple[int, int]
     base = with_logs(measures(tables))
     critics = critic_window(tables["expert_reviews"], tables["movie"], *critic).drop("url")
     users = user_window(tables["user_reviews"], tables["movie"], *user).drop("url")
-    return base.join(critics, on="movie_id", how="left").join(users, on="movie_id", how="left").select(*DATASET_COLUMNS)
+    return base.join(critics.hint("merge"), on="movie_id", how="left").join(
+        users.hint("merge"), on="movie_id", how="left").select(*DATASET_COLUMNS)
 
 
 def h3_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,6 +317,14 @@ def critic_consensus_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 AUDIENCE_PAIRS = (("returning_share", "log_avg_run_per_theatre"), ("returning_share", "log_mult_after_opening"))
 
 
+def audience_dataset(tables: dict[str, DataFrame]) -> DataFrame:
+    """The hypothesis-3 films with the share of release-window user reviewers who review again in the sustaining window."""
+    overlap = reviewer_overlap(tables["user_reviews"], tables["movie"])
+    share = overlap.select("url", F.when(F.col("release_reviewers") > 0,
+                                         F.col("both_windows") / F.col("release_reviewers")).alias("returning_share"))
+    return review_window_dataset(tables).join(share.hint("merge"), on="url", how="left")
+
+
 def sustaining_audience_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Do films whose early user reviewers come back run longer?
 
@@ -319,9 +333,4 @@ def sustaining_audience_tests(spark: SparkSession, source_dir: str) -> DataFrame
     theatre and log multiplier after the opening, controlling for log
     budget, with p from n - 2 degrees.
     """
-    tables = film_tables(spark, source_dir)
-    overlap = reviewer_overlap(tables["user_reviews"], tables["movie"])
-    share = overlap.select("url", F.when(F.col("release_reviewers") > 0,
-                                         F.col("both_windows") / F.col("release_reviewers")).alias("returning_share"))
-    data = review_window_dataset(tables).join(share, on="url", how="left")
-    return partial_rows(data, AUDIENCE_PAIRS, CONTROL)
+    return partial_rows(audience_dataset(film_tables(spark, source_dir)), AUDIENCE_PAIRS, CONTROL)

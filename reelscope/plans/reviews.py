@@ -1,7 +1,8 @@
 """Review aggregates per film: release windows, all-time means, timelines.
 
 Reviews are the largest tables and a few blockbusters hold a large share of
-them.  The window aggregates first collapse reviews to one row per (film,
+them.  Films are joined by a shuffle, because a film table sent to every task
+passes through the driver.  The window aggregates first collapse reviews to one row per (film,
 day) with map-side partial aggregation and then join the much smaller result
 to the film table, so a hot film costs one partial row per task, not a
 skewed join partition.  The other aggregates group by film, critic or
@@ -31,7 +32,7 @@ def window_scores(reviews: DataFrame, movie: DataFrame, date_col: str, lo: int,
     ``hi`` is always included; ``lo`` only when ``include_lo``.  Films without
     a scored review in the window get no row.
     """
-    films = movie.select("movie_id", "url", "reldate")
+    films = movie.select("movie_id", "url", "reldate").hint("merge")
     daily = daily_scores(reviews, date_col).join(films, on="movie_id", how="inner")
     start = F.date_add(F.col("reldate"), lo)
     lower = (F.col("day") >= start) if include_lo else (F.col("day") > start)
@@ -164,7 +165,7 @@ def reviewer_overlap(user_reviews: DataFrame, movie: DataFrame, release: tuple[i
     the join.
     """
     dated = user_reviews.select("movie_id", "reviewer", "datep").join(
-        movie.select("movie_id", "url", "reldate"), on="movie_id", how="inner")
+        movie.select("movie_id", "url", "reldate").hint("merge"), on="movie_id", how="inner")
     offset = F.datediff("datep", "reldate")
     in_release = (offset >= -release[0]) & (offset <= release[1])
     in_sustaining = (offset > sustaining[0]) & (offset <= sustaining[1])
@@ -191,7 +192,7 @@ def critic_consensus(expert_reviews: DataFrame, movie: DataFrame, before: int =
     scores) and the share of scores of 60 or more.  The moments combine
     map-side, so a heavily reviewed film needs no extra step.
     """
-    films = movie.select("movie_id", "url", "reldate")
+    films = movie.select("movie_id", "url", "reldate").hint("merge")
     scored = expert_reviews.where(F.col("idvscore").isNotNull()).select("movie_id", "date", "idvscore")
     dated = scored.join(films, on="movie_id", how="inner")
     inside = dated.where((F.col("date") >= F.date_sub("reldate", before)) & (F.col("date") <= F.date_add("reldate", after)))

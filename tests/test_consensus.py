@@ -78,3 +78,15 @@ def test_opening_competition_partials_match_numpy(spark, small_dir):
         rx = rows["production_budget"] - z @ np.linalg.lstsq(z, rows["production_budget"], rcond=None)[0]
         ry = rows[y] - z @ np.linalg.lstsq(z, rows[y], rcond=None)[0]
         assert got[y]["r"] == pytest.approx(float(np.corrcoef(rx, ry)[0, 1]), abs=1e-9)
+
+
+def test_audience_dataset_sends_no_table_through_the_driver(spark, capsys):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in {
+        "movie": "movie_id long, url string, title string, reldate date",
+        "performance": "movie_id long, production_budget double, worldwide_box_office double, opening_weekend_revenue double",
+        "distribution": "movie_id long, opening_weekend_revenue double, theatre_count int, avg_run_per_theatre double",
+        "user_reviews": "movie_id long, reviewer string, datep date, idvscore int",
+        "expert_reviews": "movie_id long, date date, idvscore int"}.items()}
+    hypothesis3.audience_dataset(tables).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
