@@ -25,9 +25,11 @@ def prefix_sums(df: DataFrame, order_by: Sequence[str], *, group_by: Sequence[st
     """Add ``out``: the sum of ``weight`` (or the row count) over the rows of the
     same group that come strictly earlier in ``order_by`` order.
 
-    Rows are range-partitioned on the group and order columns and written to
-    the shared checkpoint folder, so both passes below see the same
-    partitions even if executors are lost.  The offsets table has one row per
+    Rows are range-partitioned on the group and order columns, sorted and
+    written to the shared checkpoint folder with their position, so all passes
+    below see the same partitions even if executors are lost.  A row count
+    follows from the positions alone; only weights need a running sum, and
+    with it another shuffle.  The offsets table has one row per
     (partition, group), so it is broadcast with a known bound; ``group_by``
     is meant for a few groups (matrix pairs, profiled columns, models).  ``order_by``
     should order the rows of a group totally; tied rows get the same partial
@@ -35,21 +37,23 @@ def prefix_sums(df: DataFrame, order_by: Sequence[str], *, group_by: Sequence[st
     """
     shared_folder(df.sparkSession)
     groups, order = _names(group_by), _names(order_by)
-    parts = shuffle_partitions(df.sparkSession)
-    w = F.col(weight) if weight else F.lit(1)
-    ranged = (df.withColumn("_w", w.cast("long"))
-              .repartitionByRange(parts, *[F.col(c).asc_nulls_last() for c in groups + order])
-              .withColumn("_part", F.spark_partition_id())
+    by = [F.col(c).asc_nulls_last() for c in groups + order]
+    weighted = df.withColumn("_w", F.col(weight).cast("long")) if weight else df
+    ranged = (weighted.repartitionByRange(shuffle_partitions(df.sparkSession), *by).sortWithinPartitions(*by)
+              .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at"))
               .checkpoint(eager=True))
-    inside = Window.partitionBy("_part", *groups).orderBy(
-        *[F.col(c).asc_nulls_last() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
-    totals = ranged.groupBy("_part", *groups).agg(F.sum("_w").alias("_total"))
+    if weight:
+        inside = Window.partitionBy("_part", *groups).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+        local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
+    else:
+        local = ranged.withColumn("_local", F.col("_at"))
+    totals = ranged.groupBy("_part", *groups).agg(
+        (F.sum("_w") if weight else F.count(F.lit(1))).alias("_total"), (F.lit(0) if weight else F.min("_at")).alias("_first"))
     # totals has one row per (partition, group), so this window is small even without groups.
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", *groups, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = totals.select("_part", *groups, (F.coalesce(F.sum("_total").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"))
     joined = local.join(F.broadcast(offsets), on=["_part", *groups], how="inner")
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_w", "_part", "_local", "_offset")
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).select(*df.columns, out)
 
 
 def assign_ids(df: DataFrame, order_by: Sequence[str], id_col: str, *,
@@ -77,9 +81,11 @@ def first_per_key(df: DataFrame, keys: Sequence[str],
     keys = _names(keys)
     others = [c for c in df.columns if c not in keys]
     order = _names(order_by) if order_by is not None else others
+    optional = {f.name for f in df.schema.fields if f.nullable}
     fields: list[Column] = []
     for i, c in enumerate(order):
-        fields += [F.col(c).isNull().alias(f"_null{i}"), F.col(c).alias(f"_ord{i}")]
-    fields += [F.col(c).alias(f"_val_{c}") for c in others]
+        fields += [F.col(c).isNull().alias(f"_null{i}")] if c in optional else []
+        fields.append(F.col(c).alias(f"_val_{c}"))
+    fields += [F.col(c).alias(f"_val_{c}") for c in others if c not in order]
     best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
     return best.select(*keys, *[F.col(f"_best._val_{c}").alias(c) for c in others]).select(*df.columns)

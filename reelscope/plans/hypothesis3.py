@@ -310,7 +310,7 @@ def critic_consensus_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     tables = film_tables(spark, source_dir)
     spread = critic_consensus(tables["expert_reviews"], tables["movie"]).select("url", "score_std")
-    data = review_window_dataset(tables).join(spread, on="url", how="left")
+    data = review_window_dataset(tables).join(spread.hint("merge"), on="url", how="left")
     return partial_rows(data, CONSENSUS_PAIRS, CONTROL)
 
 

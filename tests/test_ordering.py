@@ -37,6 +37,18 @@ def test_assign_ids_with_start_and_repeated_rows(spark):
     assert ids == [10, 11, 12, 13]
 
 
+def test_numbering_deals_out_the_rows_once(spark, capsys):
+    assign_ids(spark.createDataFrame([("x", 1), ("y", 2)], "k string, v int"), ["k"], "id").explain()
+    # The counts per partition are summed up by partition, the sorted rows stay where they are.
+    assert capsys.readouterr().out.count("hashpartitioning(_part") == 1
+
+
+def test_row_counts_before_each_row_of_a_group(spark):
+    rows = [(g, v) for g in "abc" for v in range(40)]
+    got = prefix_sums(spark.createDataFrame(rows, "g string, v int").repartition(5), ["v"], group_by=["g"])
+    assert sorted(tuple(r) for r in got.collect()) == [(g, v, v) for g, v in rows]
+
+
 def test_first_per_key_takes_smallest_with_nulls_last(spark):
     df = spark.createDataFrame([("a", None, "z"), ("a", 2, "y"), ("a", 2, "b"), ("b", None, None),
                                 ("b", None, "q")], "k string, v int, w string")
