@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from reelscope.operators import overlap
 from reelscope.operators.bootstrap import draws, partial_correlation_intervals
 from reelscope.operators.moments import forecasts, grouped_moments
 from reelscope.operators.overlap import most_overlapping, shared_counts
@@ -32,6 +34,17 @@ def test_most_overlapping_equals_all_comparisons(spark, split_at):
     assert {(r["film"], r["rank"]): (r["other"], r["shared"], r["overlap"]) for r in rows} == expected
 
 
+def test_pairs_of_small_groups_are_not_shuffled(spark, capsys, monkeypatch):
+    draw = random.Random(2)
+    members = spark.createDataFrame([(f"f{f}", f"r{draw.randrange(20)}") for f in range(15) for _ in range(6)], "film string, reviewer string")
+    found = most_overlapping(members, "film", "reviewer")
+    found.explain()
+    # Only the pairs of large groups are summed up across tasks.
+    assert len(re.findall(r"hashpartitioning\(left#\d+L, right#\d+L", capsys.readouterr().out)) == 1
+    monkeypatch.setattr(overlap, "LARGE_GROUP", 5)
+    assert sorted(most_overlapping(members, "film", "reviewer").collect()) == sorted(found.collect())
+
+
 def test_no_task_gets_all_pairs_of_a_busy_element(spark):
     members = spark.createDataFrame([(g, "busy") for g in range(100)], "film int, reviewer string")
     counts = shared_counts(members, "film", "reviewer", split_at=10)
