@@ -185,7 +185,9 @@ def natural_key_model(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The older five tables keyed by url and (title, reldate), without surrogate ids.
 
     Films are all metadata rows, neither filtered nor de-duplicated.  Fact rows are kept only when their film key exists (a
-    semi-join), and one row per fact key is kept.
+    semi-join), and one row per fact key is kept.  Reviews are joined to the
+    distinct urls after that choice; Spark would move a semi-join before it,
+    and then choose among all reviews of a film in one task.
     """
     films = raw[staging.METADATA].select("url", "title", parse_date(F.col("reldate")).alias("reldate"))
     film_keys = films.select("title", "reldate").distinct()
@@ -195,10 +197,10 @@ def natural_key_model(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     urls = films.select("url").distinct()
     users = (first_per_key(loading.user_review_candidates(raw[staging.USER_REVIEWS]),
                            ["url", "reviewer", "datep"], list(staging.ARRIVAL)).drop(*staging.ARRIVAL)
-             .join(urls, on="url", how="left_semi"))
+             .join(urls.hint("merge"), on="url", how="inner"))
     critics = (first_per_key(loading.expert_review_candidates(raw[staging.EXPERT_REVIEWS]),
                              ["url", "reviewer_normalized", "date"], list(staging.ARRIVAL)).drop(*staging.ARRIVAL)
-               .join(urls, on="url", how="left_semi"))
+               .join(urls.hint("merge"), on="url", how="inner"))
     return {
         "metaclean": films,
         "movies": first_per_key(perf, ["title", "reldate"]),

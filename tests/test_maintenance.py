@@ -51,7 +51,7 @@ def _raw(spark, columns, rows):
     return spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], staging.text_schema(columns))
 
 
-def test_natural_key_model_keeps_films_and_links_by_natural_keys(spark):
+def test_natural_key_model_keeps_films_and_links_by_natural_keys(spark, capsys):
     raw = {
         staging.METADATA: _raw(spark, staging.METADATA_COLUMNS, [
             {"url": "m/a", "title": "Alpha", "reldate": "10/01/2020"},
@@ -72,6 +72,9 @@ def test_natural_key_model_keeps_films_and_links_by_natural_keys(spark):
         ]),
     }
     tables = natural_key_model(raw)
+    for name in ("reviews", "expert_reviews"):  # one review per key is chosen before films are looked up, not within each film
+        tables[name].explain()
+        assert "LeftSemi" not in capsys.readouterr().out
     assert tables["metaclean"].count() == 3
     assert [r["title"] for r in tables["movies"].collect()] == ["Alpha"]
     assert [r["url"] for r in tables["reviews"].collect()] == ["m/a"]
