@@ -195,12 +195,8 @@ def natural_key_model(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     dist = (loading.distribution_candidates(raw[staging.SALES]).drop("avg_run_per_theatre")
             .join(film_keys, on=["title", "reldate"], how="left_semi"))
     urls = films.select("url").distinct()
-    users = (first_per_key(loading.user_review_candidates(raw[staging.USER_REVIEWS]),
-                           ["url", "reviewer", "datep"], list(staging.ARRIVAL)).drop(*staging.ARRIVAL)
-             .join(urls.hint("merge"), on="url", how="inner"))
-    critics = (first_per_key(loading.expert_review_candidates(raw[staging.EXPERT_REVIEWS]),
-                             ["url", "reviewer_normalized", "date"], list(staging.ARRIVAL)).drop(*staging.ARRIVAL)
-               .join(urls.hint("merge"), on="url", how="inner"))
+    users = loading.first_user_reviews(raw[staging.USER_REVIEWS]).join(urls.hint("merge"), on="url", how="inner")
+    critics = loading.first_expert_reviews(raw[staging.EXPERT_REVIEWS]).join(urls.hint("merge"), on="url", how="inner")
     return {
         "metaclean": films,
         "movies": first_per_key(perf, ["title", "reldate"]),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from reelscope.operators.quality import ConstraintViolation
@@ -164,3 +166,20 @@ def test_expert_rows_keep_one_whole_row(spark, movie):
     (row,) = loading.load_expert_reviews(critics, movie).collect()
     assert (row["reviewer"], row["idvscore"]) == ("THE HERALD", 50)
     assert row.asDict().keys() >= {"expert_review_id", "movie_id", "url", "reviewer_normalized", "date"}
+
+
+def test_first_review_follows_file_names_not_write_times(spark, tmp_path):
+    folder = tmp_path / "userreviews_raw.parquet"
+    folder.mkdir()
+    for name, scores in (("b b", ["1", "2"]), ("a a", ["3", "4"])):  # made-up reviews of one key
+        rows = {"url": ["m/x"] * 2, "idvscore": scores, "reviewer": ["r"] * 2, "dateP": ["01/02/2020", "2020-02-01"]}
+        pq.write_table(pa.table(rows), folder / f"{name}.parquet")
+    found = loading.first_user_reviews(staging.read_in_order(spark, str(tmp_path), staging.USER_REVIEWS)).collect()
+    assert [r["idvscore"] for r in found] == [3]
+
+
+def test_reviews_are_not_combined_before_their_shuffle(spark, small_dir):
+    movie = spark.createDataFrame([(1, "m/x")], "movie_id long, url string")
+    linked = loading.linked_user_reviews(staging.read_in_order(spark, small_dir, staging.USER_REVIEWS), movie)
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "partial_min" not in plan.split("REPARTITION_BY_NUM", 1)[1]
