@@ -8,7 +8,7 @@ partition, so the work is spread over all tasks at any size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,8 @@ def _names(cols: Sequence[str] | str) -> list[str]:
 
 
 def prefix_sums(df: DataFrame, order_by: Sequence[str], *, group_by: Sequence[str] = (),
-                weight: str | None = None, out: str = "before") -> DataFrame:
+                weight: str | None = None, out: str = "before",
+                combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``out``: the sum of ``weight`` (or the row count) over the rows of the
     same group that come strictly earlier in ``order_by`` order.
 
@@ -34,12 +35,18 @@ def prefix_sums(df: DataFrame, order_by: Sequence[str], *, group_by: Sequence[st
     is meant for a few groups (matrix pairs, profiled columns, models).  ``order_by``
     should order the rows of a group totally; tied rows get the same partial
     sums only when they fall in one partition.
+
+    ``combine`` may merge rows that are equal in ``order_by`` before they are
+    counted, by grouping on these columns.  The range partitions already hold
+    such rows together, so this takes no further shuffle.
     """
     shared_folder(df.sparkSession)
     groups, order = _names(group_by), _names(order_by)
     by = [F.col(c).asc_nulls_last() for c in groups + order]
     weighted = df.withColumn("_w", F.col(weight).cast("long")) if weight else df
-    ranged = (weighted.repartitionByRange(shuffle_partitions(df.sparkSession), *by).sortWithinPartitions(*by)
+    dealt = weighted.repartitionByRange(shuffle_partitions(df.sparkSession), *by)
+    dealt = combine(dealt) if combine else dealt
+    ranged = (dealt.sortWithinPartitions(*by)
               .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at"))
               .checkpoint(eager=True))
     if weight:
@@ -53,20 +60,21 @@ def prefix_sums(df: DataFrame, order_by: Sequence[str], *, group_by: Sequence[st
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *groups, (F.coalesce(F.sum("_total").over(earlier), F.lit(0)) - F.col("_first")).alias("_offset"))
     joined = local.join(F.broadcast(offsets), on=["_part", *groups], how="inner")
-    return joined.withColumn(out, F.col("_offset") + F.col("_local")).select(*df.columns, out)
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).select(*[c for c in dealt.columns if c != "_w"], out)
 
 
 def assign_ids(df: DataFrame, order_by: Sequence[str], id_col: str, *,
-               start: int | Column = 1) -> DataFrame:
+               start: int | Column = 1, combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Number the rows ``start, start + 1, ...`` in ``order_by`` order.
 
     The numbering depends only on the data, not on partitioning, so a rerun
-    on the same rows gives the same ids.  ``order_by`` must be unique.
+    on the same rows gives the same ids.  ``order_by`` must be unique, if
+    need be after ``combine`` (see :func:`prefix_sums`).
     """
-    ranked = prefix_sums(df, order_by, out="_before")
+    ranked = prefix_sums(df, order_by, out="_before", combine=combine)
     start_col = start if isinstance(start, Column) else F.lit(start)
     ids = (start_col.cast("long") + F.col("_before")).alias(id_col)
-    return ranked.select(ids, *[c for c in df.columns if c != id_col])
+    return ranked.select(ids, *[c for c in ranked.columns if c not in (id_col, "_before")])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str],

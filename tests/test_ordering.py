@@ -8,6 +8,7 @@ from reelscope.operators.ordering import assign_ids, first_per_key, prefix_sums
 from reelscope.operators.profile import exact_quantiles
 
 import numpy as np
+from pyspark.sql import functions as F
 
 
 def test_prefix_sums_match_brute_force(spark):
@@ -67,3 +68,17 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
         for q in (0.25, 0.5, 0.75):
             assert abs(got[(g, q)] - float(np.quantile(vs, q))) < 1e-9
     assert got[("s", 0.25)] == 1.75
+
+
+def test_rows_of_a_key_are_combined_before_they_are_numbered(spark):
+    rows = spark.createDataFrame([(k % 20, k) for k in range(100)], "k int, v int").repartition(5)
+    shuffles = []
+
+    def largest(dealt):
+        found = dealt.groupBy("k").agg(F.max("v").alias("v"))
+        shuffles.append(found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange rangepartitioning"))
+        shuffles.append(found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning"))
+        return found
+    numbered = assign_ids(rows, ["k"], "id", combine=largest).collect()
+    assert sorted(tuple(r) for r in numbered) == [(k + 1, k, 80 + k) for k in range(20)]
+    assert shuffles == [1, 0]
