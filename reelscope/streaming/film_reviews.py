@@ -6,6 +6,9 @@ stored as soon as the film arrives.  Stored reviews are also summed up per
 film and day, so a micro-batch only works out the scores of films that got
 reviews or whose details changed, from daily sums instead of reviews.
 
+The stored and waiting reviews also tell which keys are known.  A stream
+keeps no state of its own for that, which would hold every key in memory.
+
 Every micro-batch is one turn: it writes its own folders and then publishes
 films, scores and the streams' progress in one log entry.  A batch that runs
 again after a stop finds itself in that entry, or starts over.
@@ -22,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.plans import loading
 from reelscope.sources.store import SnapshotStore
-from reelscope.streaming.reviews import REVIEW_KEYS, first_arrivals, new_rows
 
 NAME = "film_reviews"
 FILMS, KINDS = "films", ("critic", "user")
@@ -98,13 +100,17 @@ class FilmReviews:
             self._finish(version | {"movie": (path, 0), FILMS: ("", batch)}, waiting.join(new, "url"), changed)
 
     def add_reviews(self, kind: str, reviews: DataFrame, batch: int) -> None:
-        """Store reviews whose keys are new; those without a film wait for it."""
+        """Store the reviews whose keys are new; those without a film wait for it.  No key may repeat among ``reviews``."""
         with self._lock:
             version = self._version()
             if batch <= version[kind][1]:
                 return
             if kind == "user":
                 reviews = reviews.withColumnRenamed("datep", "date").withColumn("reviewer_normalized", F.lit(None).cast("string"))
+            if version["turn"][1]:
+                keys = ["url", "reviewer" if kind == "user" else "reviewer_normalized", "date"]
+                known = self._reviews(version, version["turn"][1]).where(F.col("kind") == kind).select(*keys)
+                reviews = reviews.join(known, keys, "left_anti")
             films = self.spark.read.parquet(version["movie"][0]).select("url", "movie_id")
             self._finish(version | {kind: ("", batch)}, reviews.withColumn("kind", F.lit(kind)).join(films, "url", "left"), None)
 
@@ -138,14 +144,9 @@ class FilmReviews:
 
     def start_reviews(self, stream: DataFrame, kind: str, checkpoint: str) -> StreamingQuery:
         """Take ``"user"`` or ``"critic"`` reviews from a stream; of rows sharing a key the first to arrive counts."""
-        keys = REVIEW_KEYS[kind]
-        candidates = loading.user_review_candidates if kind == "user" else loading.expert_review_candidates
-
-        def write(batch: DataFrame, number: int) -> None:
-            self.add_reviews(kind, new_rows(batch, keys), number)
-
-        return (first_arrivals(candidates(stream), keys).writeStream.outputMode("update")
-                .option("checkpointLocation", checkpoint).foreachBatch(write).start())
+        first = loading.first_user_reviews if kind == "user" else loading.first_expert_reviews
+        return (stream.writeStream.option("checkpointLocation", checkpoint)
+                .foreachBatch(lambda batch, number: self.add_reviews(kind, first(batch), number)).start())
 
     def scores(self) -> DataFrame:
         """One row per film with its details, numbers of reviews and window scores."""

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from reelscope.sources import staging
 from reelscope.streaming import film_reviews
 from reelscope.streaming.film_reviews import FilmReviews
+from reelscope.streaming.reviews import run_until_drained, stream_reader
 
 METADATA = staging.text_schema(("url", "title", "reldate"))
 USERS = "url string, reviewer string, datep date, idvscore int"
@@ -56,3 +57,27 @@ def test_arrival_order_does_not_matter(spark, tmp_path, monkeypatch):
         found = kept.scores().collect()
         assert {r["url"]: tuple(r)[2:] for r in found} == wanted and len({r["movie_id"] for r in found}) == len(found) == 3
         assert kept.waiting().count() == sum(r[0] == "m/none" for r in users + critics)
+
+
+def test_known_keys_are_not_stored_again(spark, tmp_path):
+    kept = FilmReviews(spark, str(tmp_path))
+    kept.add_films(spark.createDataFrame([("m/a", "A", "01/03/2020")], METADATA), 0)
+    first, other = ("m/a", "r", FIRST + timedelta(days=5), 4), ("m/a", "s", FIRST + timedelta(days=5), 8)
+    waits = ("m/b", "r", FIRST, 1)
+    kept.add_reviews("user", spark.createDataFrame([first, waits], USERS), 0)
+    kept.add_reviews("user", spark.createDataFrame([(*first[:3], 9), other, (*waits[:3], 2)], USERS), 1)
+    kept.add_reviews("critic", spark.createDataFrame([("m/a", "R", "r", FIRST + timedelta(days=5), 7)], CRITICS), 0)
+    assert [tuple(r)[4:] for r in kept.scores().collect()] == [(1, None, 0, 2, 6.0, 2)]
+    assert [r["idvscore"] for r in kept.waiting().collect()] == [1]
+
+
+def test_a_stream_stores_the_first_row_of_a_key(spark, tmp_path):
+    kept, incoming = FilmReviews(spark, f"{tmp_path}/out"), f"{tmp_path}/in"
+    kept.add_films(spark.createDataFrame([("m/a", "A", "01/03/2020")], METADATA), 0)
+    schema = staging.text_schema(staging.USER_REVIEW_COLUMNS)
+    for number, scores in enumerate((("4", "9"), ("1",))):
+        rows = [("m/a", score, "r", "06/03/2020") for score in scores]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{incoming}/{number}")
+        run_until_drained(kept.start_reviews(stream_reader(spark, f"{incoming}/*", schema), "user", f"{tmp_path}/checkpoint"))
+    assert [tuple(r)[7:] for r in kept.scores().collect()] == [(1, 4.0, 1)]
+    assert not (tmp_path / "checkpoint" / "state").exists()
